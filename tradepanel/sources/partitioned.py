@@ -51,6 +51,7 @@ class PublishResult:
     run_id: str
     written: list[tuple[str, ...]] = field(default_factory=list)
     replaced: list[tuple[str, ...]] = field(default_factory=list)
+    retired: list[tuple[str, ...]] = field(default_factory=list)
     skipped: bool = False
 
 
@@ -99,6 +100,8 @@ def publish_partitioned(
     keys,
     layout: str = "bare",
     max_records_per_file: int | None = None,
+    retire_unwritten: bool = False,
+    retire=None,
 ) -> PublishResult:
     """Write ``df`` under ``root``, one folder per key combination.
 
@@ -141,6 +144,19 @@ def publish_partitioned(
                 result.replaced.append(values)
             fs.move(f"{staging}/{rel}", target)
             result.written.append(values)
+        written = set(result.written)
+        stale = []
+        if retire_unwritten:
+            stale += [values for _, values in _leaf_folders(fs, root, keys, layout, None)]
+        if retire:
+            stale += [tuple(str(v) for v in values) for values in retire]
+        for values in dict.fromkeys(stale):
+            if values in written:
+                continue
+            rel = "/".join(_folder(k, v, layout) for k, v in zip(keys, values))
+            if fs.exists(f"{root}/{rel}"):
+                fs.move(f"{root}/{rel}", f"{history}/{rel}")
+                result.retired.append(values)
     else:
         for name in fs.list_files(root):
             if not name.startswith(("_", ".")):
