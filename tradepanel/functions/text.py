@@ -111,24 +111,31 @@ def is_plain_number(col: Column) -> Column:
     return col.rlike(PLAIN_NUMBER)
 
 
+# Characters a plain decimal number is made of.
+NUMBER_CHARS = "0123456789.eE+-"
+
+
 def lenient_double(col: Column) -> Column:
     """Text to DOUBLE; anything that is not a plain decimal number gives NULL.
 
-    Spark's own cast would accept ``5f``, ``Infinity`` and surrounding blanks,
-    and raises under ANSI mode; the number-shaped guard rejects all of these.
+    Spark's own cast accepts more (``5f``, ``Infinity``, ``NaN``, hexadecimal
+    floats) and raises under ANSI mode.  Every one of those extras contains a
+    character outside :data:`NUMBER_CHARS`, and over those characters the
+    cast accepts exactly the plain-number grammar, so a character-set guard
+    (one ``translate``, cheaper than a regular expression) followed by
+    ``try_cast`` gives the same result as :data:`PLAIN_NUMBER`.  The input is
+    referenced in the guard and the cast only, which code generation shares.
     """
-    return F.when(is_plain_number(col), col.try_cast("double"))
+    return F.when(F.translate(col, NUMBER_CHARS, "") == "", col.try_cast("double"))
 
 
 def lenient_int(col: Column) -> Column:
     """Text to INT through DOUBLE: ``"2002.7"`` gives 2002, ``"008"`` gives 8.
 
     The value is truncated toward zero; NULL when it is not a plain number or
-    falls outside the INT range after truncation.
+    falls outside the INT range after truncation (``try_cast`` of the double).
     """
-    value = lenient_double(col)
-    in_range = (value > F.lit(INT_MIN - 1.0)) & (value < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, value.cast("int"))
+    return lenient_double(col).try_cast("int")
 
 
 _CAMEL_LOWER_UPPER = re.compile(r"([a-z0-9])([A-Z])")

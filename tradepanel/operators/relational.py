@@ -28,6 +28,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def spread_if_narrow(df: DataFrame, by=(), min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over the cluster when its scan yields fewer tasks than cores.
+
+    A large input arrives as many file splits and is returned unchanged (no
+    extra shuffle).  A small input stored as one unsplittable row group would
+    otherwise run every narrow step that follows in a single task; it is
+    hash-partitioned on ``by`` first (columns that are close to unique, so
+    the spread is even).  Hashing avoids the local sort that a round-robin
+    repartition performs to stay deterministic on retry.  The check reads
+    only file metadata.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *by) if by else df.repartition(target)
+    return df
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys) -> Column:
     """``left.k <=> right.k`` for every key: a missing key matches a missing key."""
     return reduce(lambda acc, c: acc & c, [left[k].eqNullSafe(right[k]) for k in keys])

@@ -212,7 +212,9 @@ def tariff_rejects(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     Reasons, in order: ``not_csv``, ``superseded``, ``bad_year``,
     ``before_2002`` (the year floor) and ``unknown_revision``.
     """
-    latest = lines.groupBy("filename").agg(F.max("archive").alias("__latest"))
+    latest = (
+        lines.select("filename", "archive").distinct().groupBy("filename").agg(F.max("archive").alias("__latest"))
+    )
     tagged = lines.join(latest, "filename", "left")
     year_col = [c for c in lines.columns if clean_name(c) == "year"][0]
     nomen_col = [c for c in lines.columns if clean_name(c) == "nomen_code"][0]

@@ -38,8 +38,14 @@ from tradepanel.functions.codes import (
     require_reporter_token,
     reporter_token,
 )
-from tradepanel.functions.text import clean_field, clean_names, lenient_double, lenient_int
-from tradepanel.operators.relational import bounded_broadcast
+from tradepanel.functions.text import (
+    clean_field,
+    clean_names,
+    lenient_double,
+    lenient_int,
+    trim_whitespace,
+)
+from tradepanel.operators.relational import bounded_broadcast, spread_if_narrow
 from tradepanel.sources.tables import read_table, require_columns
 
 MIN_YEAR = 2002
@@ -91,11 +97,15 @@ def is_csv_member(filename: Column) -> Column:
 def latest_members(lines: DataFrame) -> DataFrame:
     """``(filename, archive)`` of the archive whose copy of each CSV member wins.
 
-    Only two columns are read and the maximum is combined map-side, so this
-    is a small table of one row per member.
+    Only two columns are read.  The pairs are made distinct first with a hash
+    aggregate (map-side combined), so the string ``max`` that follows, which
+    Spark runs as a sort aggregate, sees one row per delivered member rather
+    than one per line.
     """
     return (
         lines.where(is_csv_member(F.col("filename")))
+        .select("filename", "archive")
+        .distinct()
         .groupBy("filename")
         .agg(F.max("archive").alias("archive"))
     )
@@ -104,7 +114,7 @@ def latest_members(lines: DataFrame) -> DataFrame:
 def select_members(lines: DataFrame) -> DataFrame:
     """Lines of CSV members, each member taken from the greatest archive name only."""
     require_columns(lines, PROVENANCE_COLUMNS, "tariff lines")
-    csv = lines.where(is_csv_member(F.col("filename")))
+    csv = spread_if_narrow(lines.where(is_csv_member(F.col("filename"))), PROVENANCE_COLUMNS)
     return csv.join(latest_members(lines), ["filename", "archive"], "left_semi")
 
 
@@ -118,7 +128,9 @@ def type_fields(lines: DataFrame) -> DataFrame:
 
     Text fields are trimmed of Unicode white space with empty text and ``NA``
     as NULL; measures become DOUBLE and year/reporter code INT, leniently.
-    Extra text columns stay trimmed text.
+    Extra text columns stay trimmed text.  Every field is trimmed and
+    matched once; filters on the typed columns (the year floor) are pushed
+    toward the scan by the optimizer and stay one parse per line.
     """
     require_columns(lines, REQUIRED_FIELDS, "tariff lines")
     if "remarks" not in lines.columns:
@@ -130,14 +142,23 @@ def type_fields(lines: DataFrame) -> DataFrame:
     def text(c: str) -> Column:
         return clean_field(F.col(c)) if c in string_cols else F.col(c)
 
-    typed = {c: text(c).alias(c) for c in TEXT_FIELDS + ("remarks",)}
-    typed.update({c: lenient_int(text(c)).alias(c) for c in INTEGER_FIELDS})
-    typed.update({c: lenient_double(text(c)).alias(c) for c in MEASURES})
-    ordered = [F.col(c) for c in PROVENANCE_COLUMNS]
-    ordered += [typed[c] for c in ("nomen_code", "year", "reporter_iso_n", "product_code")]
-    ordered += [typed[c] for c in MEASURES] + [typed["remarks"]]
-    ordered += [text(c).alias(c) for c in extras]
-    return lines.select(*ordered)
+    def number(c: str) -> Column:
+        # The missing tokens are not numbers, so trimming is all they need.
+        return lenient_double(trim_whitespace(F.col(c))) if c in string_cols else F.col(c).cast("double")
+
+    def integer(c: str) -> Column:
+        return lenient_int(trim_whitespace(F.col(c))) if c in string_cols else F.col(c).cast("int")
+
+    return lines.select(
+        *PROVENANCE_COLUMNS,
+        text("nomen_code").alias("nomen_code"),
+        integer("year").alias("year"),
+        integer("reporter_iso_n").alias("reporter_iso_n"),
+        text("product_code").alias("product_code"),
+        *[number(c).alias(c) for c in MEASURES],
+        text("remarks").alias("remarks"),
+        *[text(c).alias(c) for c in extras],
+    )
 
 
 def tariff_ingest(lines: DataFrame, min_year: int = MIN_YEAR, fixes=ISO_CODE_FIXES) -> DataFrame:
