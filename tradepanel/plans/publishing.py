@@ -40,7 +40,7 @@ from tradepanel.sources.partitioned import (
     publish_partitioned,
     read_partitioned,
 )
-from tradepanel.sources.storage import fresh_dir
+from tradepanel.sources.storage import fresh_dir, shared_dir
 from tradepanel.sources.tables import read_table
 
 AGREEMENT_SCHEMA = T.StructType(
@@ -256,6 +256,7 @@ def upsert_tariff_archives(
     an affected folder left with no rows is retired.  Unaffected folders keep
     their files.
     """
+    shared_dir(spark)
     keys = affected_panel_keys(lines, new_archives).checkpoint(eager=True)
     typed = tariff_ingest(lines).join(
         keys.withColumnRenamed("reporter_iso", "reporter_iso3"), ["year", "reporter_iso3"], "left_semi"

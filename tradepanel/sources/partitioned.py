@@ -76,11 +76,11 @@ def guard_partition_keys(df: DataFrame, keys) -> DataFrame:
     return df
 
 
-def _folder(key: str, value: str, layout: str) -> str:
+def folder_name(key: str, value: str, layout: str) -> str:
     return value if layout == "bare" else f"{key}={value}"
 
 
-def _written_partitions(fs: FileSystem, staging: str, keys) -> list[tuple[str, tuple[str, ...]]]:
+def written_partitions(fs: FileSystem, staging: str, keys) -> list[tuple[str, tuple[str, ...]]]:
     """``(relative path, key values)`` of every leaf folder Spark wrote (hive names)."""
     leaves = [("", ())]
     for key in keys:
@@ -136,8 +136,8 @@ def publish_partitioned(
         fs.move(marker, f"{history}/{SUCCESS_MARKER}")
 
     if keys:
-        for rel, values in _written_partitions(fs, staging, keys):
-            target_rel = "/".join(_folder(k, v, layout) for k, v in zip(keys, values))
+        for rel, values in written_partitions(fs, staging, keys):
+            target_rel = "/".join(folder_name(k, v, layout) for k, v in zip(keys, values))
             target = f"{root}/{target_rel}"
             if fs.exists(target):
                 fs.move(target, f"{history}/{target_rel}")
@@ -147,13 +147,13 @@ def publish_partitioned(
         written = set(result.written)
         stale = []
         if retire_unwritten:
-            stale += [values for _, values in _leaf_folders(fs, root, keys, layout, None)]
+            stale += [values for _, values in leaf_folders(fs, root, keys, layout, None)]
         if retire:
             stale += [tuple(str(v) for v in values) for values in retire]
         for values in dict.fromkeys(stale):
             if values in written:
                 continue
-            rel = "/".join(_folder(k, v, layout) for k, v in zip(keys, values))
+            rel = "/".join(folder_name(k, v, layout) for k, v in zip(keys, values))
             if fs.exists(f"{root}/{rel}"):
                 fs.move(f"{root}/{rel}", f"{history}/{rel}")
                 result.retired.append(values)
@@ -169,7 +169,7 @@ def publish_partitioned(
     return result
 
 
-def _leaf_folders(fs: FileSystem, root: str, keys, layout: str, where) -> list[tuple[str, tuple]]:
+def leaf_folders(fs: FileSystem, root: str, keys, layout: str, where) -> list[tuple[str, tuple]]:
     """Visible leaf folders of the tree whose key values pass ``where``.
 
     Listing walks only into folders that pass the filter of their level, so
@@ -215,12 +215,12 @@ def read_partitioned(
     fs = FileSystem(spark, root)
     data_schema = T.StructType([f for f in schema.fields if f.name not in keys])
     if where:
-        leaves = _leaf_folders(fs, root, keys, layout, where)
+        leaves = leaf_folders(fs, root, keys, layout, where)
         if not leaves:
             return spark.createDataFrame([], schema)
         df = spark.read.schema(data_schema).parquet(*[f"{root}/{rel}" for rel, _ in leaves])
     else:
-        if not _leaf_folders(fs, root, keys[:1], layout, None) and keys:
+        if not leaf_folders(fs, root, keys[:1], layout, None) and keys:
             return spark.createDataFrame([], schema)
         if not keys:
             return spark.read.schema(data_schema).parquet(root)
