@@ -208,23 +208,20 @@ def read_partitioned(
 
     ``schema`` is the full output schema, keys included; key columns are
     cast from the folder names to their type in it.  ``where`` maps a key to
-    a predicate on the folder value; folders failing it are not opened.  An
-    empty selection returns no rows with the full schema.
+    a predicate on the folder value; folders failing it are not opened.  Only
+    files in leaf folders at the depth of the keys are read, so stray files
+    elsewhere in the tree are ignored.  An empty selection returns no rows
+    with the full schema.
     """
     keys = list(keys)
     fs = FileSystem(spark, root)
     data_schema = T.StructType([f for f in schema.fields if f.name not in keys])
-    if where:
-        leaves = leaf_folders(fs, root, keys, layout, where)
-        if not leaves:
-            return spark.createDataFrame([], schema)
-        df = spark.read.schema(data_schema).parquet(*[f"{root}/{rel}" for rel, _ in leaves])
-    else:
-        if not leaf_folders(fs, root, keys[:1], layout, None) and keys:
-            return spark.createDataFrame([], schema)
-        if not keys:
-            return spark.read.schema(data_schema).parquet(root)
-        df = spark.read.schema(data_schema).option("recursiveFileLookup", "true").parquet(root)
+    if not keys:
+        return spark.read.schema(data_schema).parquet(root)
+    leaves = leaf_folders(fs, root, keys, layout, where)
+    if not leaves:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(data_schema).parquet(*[f"{root}/{rel}" for rel, _ in leaves])
     parts = F.split(F.col("_metadata.file_path"), "/")
     depth = len(keys)
     key_cols = {}
