@@ -277,3 +277,103 @@ def trade_weighted_tariff_job(spark: SparkSession, tables_dir: str) -> DataFrame
         _panel(spark, tables_dir),
         concordance_long(concordance_table(spark, tables_dir)),
     )
+
+
+def gravity_rta_effect(trade: DataFrame, panel: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Effect of an agreement in force on bilateral exports, from a gravity equation.
+
+    ``log(exports)`` of each (year, reporter, partner) is regressed on a 0/1
+    agreement-in-force indicator with pair and year fixed effects.  By the
+    Frisch-Waugh theorem the slope equals that of the regression of the
+    pair-demeaned outcome on the pair-demeaned indicator and year dummies.
+    Pair demeaning is a window per pair (bounded by the number of years);
+    every cross-product the normal equations need is then summed in a single
+    aggregation, and only that small (years + 1) square matrix reaches the
+    driver, where it is solved.  Exact, one pass, no iteration.
+
+    Output: one row with the estimate, its classical standard error, the
+    t statistic, the implied proportional change in exports and the sample
+    sizes.  Estimate and error are NULL when the indicator does not vary
+    within pairs.
+    """
+    import numpy as np
+
+    flows = (
+        total_exports(trade, min_year)
+        .groupBy("year", "reporter_iso", "partner_iso")
+        .agg(F.sum("trade_value_usd").alias("value"))
+        .where(F.col("value") > 0)
+    )
+    pairs = in_force_pairs(panel).select(
+        "year", F.col("country").alias("reporter_iso"), F.col("partner").alias("partner_iso"),
+        F.lit(1.0).alias("__rta"),
+    )
+    data = flows.join(pairs, ["year", "reporter_iso", "partner_iso"], "left").select(
+        "year", "reporter_iso", "partner_iso",
+        F.log("value").alias("y"),
+        F.coalesce("__rta", F.lit(0.0)).alias("x"),
+    )
+    # One row per pair-year; kept for the three small aggregations below.
+    data = data.cache()
+    years = sorted(r.year for r in data.select("year").distinct().collect())
+    pair = Window.partitionBy("reporter_iso", "partner_iso")
+
+    def within(col):
+        return col - F.avg(col).over(pair)
+
+    # Regressors: the indicator and all year dummies but the first.
+    names = ["x"] + [f"d{t}" for t in years[1:]]
+    columns = [within(F.col("x")).alias("x")]
+    columns += [within((F.col("year") == t).cast("double")).alias(f"d{t}") for t in years[1:]]
+    demeaned = data.select(within(F.col("y")).alias("y"), *columns)
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i, a in enumerate(names):
+        sums.append(F.sum(F.col(a) * F.col("y")).alias(f"xy_{i}"))
+        for j in range(i, len(names)):
+            sums.append(F.sum(F.col(a) * F.col(names[j])).alias(f"xx_{i}_{j}"))
+    sums.append(F.sum(F.col("y") * F.col("y")).alias("yy"))
+    counts = data.agg(F.count_distinct("reporter_iso", "partner_iso").alias("n_pairs")).first()
+    totals = demeaned.agg(*sums).first() if years else None
+
+    estimate = std_error = None
+    n_obs = int(totals["n"]) if totals else 0
+    if totals and n_obs:
+        k = len(names)
+        xx = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                xx[i, j] = xx[j, i] = totals[f"xx_{i}_{j}"] or 0.0
+        xy = np.array([totals[f"xy_{i}"] or 0.0 for i in range(k)])
+        rank = np.linalg.matrix_rank(xx, tol=1e-9 * max(1.0, float(np.abs(xx).max())))
+        # The indicator is identified when dropping it lowers the rank.
+        rank_without = np.linalg.matrix_rank(xx[1:, 1:], tol=1e-9 * max(1.0, float(np.abs(xx).max()))) if k > 1 else 0
+        if rank > rank_without:
+            beta = np.linalg.pinv(xx) @ xy
+            estimate = float(beta[0])
+            dof = n_obs - int(counts["n_pairs"]) - (len(years) - 1)
+            sse = float(totals["yy"] - beta @ xy)
+            if dof > 0:
+                cov = np.linalg.pinv(xx) * max(sse, 0.0) / dof
+                std_error = float(np.sqrt(cov[0, 0]))
+    row = (
+        "rta_in_force",
+        estimate,
+        std_error,
+        estimate / std_error if estimate is not None and std_error else None,
+        float(np.expm1(estimate)) if estimate is not None else None,
+        n_obs,
+        int(counts["n_pairs"]) if counts else 0,
+        len(years),
+    )
+    data.unpersist()
+    schema = (
+        "term string, estimate double, std_error double, t_stat double, export_change double, "
+        "n_obs bigint, n_pairs bigint, n_years bigint"
+    )
+    return trade.sparkSession.createDataFrame([row], schema)
+
+
+def gravity_rta_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gravity_rta_effect(
+        read_table(spark, tables_dir, "trade_flows"), agreement_panel(*load_agreement_inputs(spark, tables_dir))
+    )
