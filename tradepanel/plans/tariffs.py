@@ -35,7 +35,6 @@ from tradepanel.functions.codes import (
     COLUMN_OF_LABEL,
     fix_iso_codes,
     recode_or_null,
-    require_reporter_token,
     reporter_token,
 )
 from tradepanel.functions.text import (
@@ -94,28 +93,36 @@ def is_csv_member(filename: Column) -> Column:
     return filename.endswith("CSV")
 
 
-def latest_members(lines: DataFrame) -> DataFrame:
-    """``(filename, archive)`` of the archive whose copy of each CSV member wins.
+def latest_members(lines: DataFrame, fixes=ISO_CODE_FIXES) -> DataFrame:
+    """``(filename, archive, __reporter)`` of the winning copy of each CSV member.
 
     Only two columns are read.  The pairs are made distinct first with a hash
     aggregate (map-side combined), so the string ``max`` that follows, which
     Spark runs as a sort aggregate, sees one row per delivered member rather
-    than one per line.
+    than one per line.  The reporter code (token of the member name with
+    outdated codes fixed, NULL when the name has none) is derived here, once
+    per member, instead of once per line.
     """
-    return (
+    winners = (
         lines.where(is_csv_member(F.col("filename")))
         .select("filename", "archive")
         .distinct()
         .groupBy("filename")
         .agg(F.max("archive").alias("archive"))
     )
+    return winners.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes))
+
 
+def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES) -> DataFrame:
+    """Lines of CSV members, each member taken from the greatest archive name only.
 
-def select_members(lines: DataFrame) -> DataFrame:
-    """Lines of CSV members, each member taken from the greatest archive name only."""
+    The lines also carry ``__reporter``, their member's reporter code, from
+    the one-row-per-member table they are joined with (broadcast when it is
+    small, a shuffle join otherwise).
+    """
     require_columns(lines, PROVENANCE_COLUMNS, "tariff lines")
     csv = spread_if_narrow(lines.where(is_csv_member(F.col("filename"))), PROVENANCE_COLUMNS)
-    return csv.join(latest_members(lines), ["filename", "archive"], "left_semi")
+    return csv.join(latest_members(lines, fixes), ["filename", "archive"], "inner")
 
 
 def clean_headers(lines: DataFrame) -> DataFrame:
@@ -136,7 +143,8 @@ def type_fields(lines: DataFrame) -> DataFrame:
     if "remarks" not in lines.columns:
         lines = lines.withColumn("remarks", F.lit(None).cast("string"))
     known = set(PROVENANCE_COLUMNS) | set(REQUIRED_FIELDS) | {"remarks"}
-    extras = [c for c in lines.columns if c not in known]
+    internal = [c for c in lines.columns if c.startswith("__")]
+    extras = [c for c in lines.columns if c not in known and c not in internal]
     string_cols = {f.name for f in lines.schema.fields if f.dataType.simpleString() == "string"}
 
     def text(c: str) -> Column:
@@ -158,6 +166,7 @@ def type_fields(lines: DataFrame) -> DataFrame:
         *[number(c).alias(c) for c in MEASURES],
         text("remarks").alias("remarks"),
         *[text(c).alias(c) for c in extras],
+        *internal,
     )
 
 
@@ -165,14 +174,16 @@ def tariff_ingest(lines: DataFrame, min_year: int = MIN_YEAR, fixes=ISO_CODE_FIX
     """Typed tariff lines: selected members, clean headers, typed fields, years from ``min_year``.
 
     ``reporter_iso3`` is the member name's reporter token, lower-cased, with
-    outdated codes fixed; a member name without a token fails the job.  One
-    row per kept line; repeated lines stay.
+    outdated codes fixed (derived once per member); a kept line whose member
+    name has no token fails the job.  One row per kept line; repeated lines
+    stay.
     """
-    typed = type_fields(clean_headers(select_members(lines)))
+    typed = type_fields(select_members(clean_headers(lines), fixes))
     typed = typed.where(F.col("year") >= min_year)
+    missing = F.concat(F.lit("tariff file name carries no reporter token: "), F.col("filename"))
     typed = typed.withColumn(
-        "reporter_iso3", fix_iso_codes(require_reporter_token(F.col("filename")), fixes)
-    )
+        "reporter_iso3", F.when(F.col("__reporter").isNull(), F.raise_error(missing)).otherwise(F.col("__reporter"))
+    ).drop("__reporter")
     extras = [c for c in typed.columns if c not in TYPED_COLUMNS]
     return typed.select(*TYPED_COLUMNS, *extras)
 
