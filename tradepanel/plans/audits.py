@@ -352,7 +352,7 @@ def first_n_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_n_files(tariff_ingest(lines_table(spark, tables_dir)))
 
 
-# The spot check the tariff notes use: reporter 784 and product 010310.
+# A spot check of one numeric reporter and one product code with a leading zero.
 LOOKUP_REPORTER_CODE = 784
 LOOKUP_PRODUCT_CODE = "010310"
 
