@@ -15,14 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+# Byte bound under which a side is broadcast on the optimizer's size estimate.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-    The check runs a small job that stops reading after ``max_rows + 1`` rows.
-    Above the bound the DataFrame is returned unmarked, so Spark plans a
-    shuffle join (and adaptive execution may still broadcast it at run time
-    when it turns out small).
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs).
+
+    Without column statistics the estimate is derived from the input files
+    and does not shrink through filters or aggregates, so it errs high.
     """
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is known to be small.
+
+    First the optimizer's size estimate is checked against ``max_bytes``
+    (free); when that is too high, a small job counts at most
+    ``max_rows + 1`` rows.  Above both bounds the DataFrame is returned
+    unmarked, so Spark plans a shuffle join (and adaptive execution may
+    still broadcast it at run time when it turns out small).
+    """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
