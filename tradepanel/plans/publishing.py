@@ -156,17 +156,19 @@ def build_tariff_panel(
 ) -> PublishResult:
     """Build the tariff panel end to end and publish it under ``root``.
 
-    Steps: type the raw lines into a staging table; run the reporter audit on
-    those typed lines (written to ``work_dir/reporter_audit``); recode and
-    deduplicate; publish one folder per year and reporter, retiring visible
-    folders the build did not write; write the success marker last.  Inputs
-    are never modified or removed.
+    Steps: run the reporter audit on the typed lines (written to
+    ``work_dir/reporter_audit``); recode and deduplicate; publish one folder
+    per year and reporter, retiring visible folders the build did not write;
+    write the success marker last.  The audit needs only the member names and
+    years of the kept lines, so column pruning reduces its scan to those
+    columns, and the panel is one pass over the raw lines: no staging copy
+    of the whole table is written.  Inputs are never modified or removed.
 
     Callers that want the run skipped when the tree is complete check
     :func:`is_published` first (as :func:`tariff_panel_job` does) so that no
     input is read.
     """
-    typed = stage_table(tariff_ingest(lines), f"{work_dir}/typed_lines")
+    typed = tariff_ingest(lines)
     audit = reporter_audit(typed, country_codes, reporter_universe(trade))
     audit.write.mode("errorifexists").parquet(f"{work_dir}/reporter_audit")
     panel = harmonize_products(typed, concordance_long(concordance, target_label), target_label)
