@@ -113,16 +113,24 @@ def latest_members(lines: DataFrame, fixes=ISO_CODE_FIXES) -> DataFrame:
     return winners.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes))
 
 
-def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES) -> DataFrame:
+def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES, members: DataFrame | None = None) -> DataFrame:
     """Lines of CSV members, each member taken from the greatest archive name only.
 
     The lines also carry ``__reporter``, their member's reporter code, from
     the one-row-per-member table they are joined with (broadcast when it is
-    small, a shuffle join otherwise).
+    small, a shuffle join otherwise).  ``members`` may supply the winning
+    ``(filename, archive)`` pairs when they are known from elsewhere (an
+    index of every delivery), for lines that hold only part of the history.
     """
     require_columns(lines, PROVENANCE_COLUMNS, "tariff lines")
     csv = spread_if_narrow(lines.where(is_csv_member(F.col("filename"))), PROVENANCE_COLUMNS)
-    return csv.join(latest_members(lines, fixes), ["filename", "archive"], "inner")
+    if members is None:
+        winners = latest_members(lines, fixes)
+    else:
+        winners = members.select("filename", "archive").withColumn(
+            "__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes)
+        )
+    return csv.join(winners, ["filename", "archive"], "inner")
 
 
 def clean_headers(lines: DataFrame) -> DataFrame:
@@ -170,15 +178,18 @@ def type_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def tariff_ingest(lines: DataFrame, min_year: int = MIN_YEAR, fixes=ISO_CODE_FIXES) -> DataFrame:
+def tariff_ingest(
+    lines: DataFrame, min_year: int = MIN_YEAR, fixes=ISO_CODE_FIXES, members: DataFrame | None = None
+) -> DataFrame:
     """Typed tariff lines: selected members, clean headers, typed fields, years from ``min_year``.
 
     ``reporter_iso3`` is the member name's reporter token, lower-cased, with
     outdated codes fixed (derived once per member); a kept line whose member
     name has no token fails the job.  One row per kept line; repeated lines
-    stay.
+    stay.  ``members`` optionally gives the winning ``(filename, archive)``
+    pairs (see :func:`select_members`).
     """
-    typed = type_fields(select_members(clean_headers(lines), fixes))
+    typed = type_fields(select_members(clean_headers(lines), fixes, members))
     typed = typed.where(F.col("year") >= min_year)
     missing = F.concat(F.lit("tariff file name carries no reporter token: "), F.col("filename"))
     typed = typed.withColumn(
