@@ -46,26 +46,26 @@ def connected_components(
     for _ in range(max_rounds):
         # Smallest label among the neighbours of each vertex.
         nbr = (
-            both.join(labels.withColumnRenamed("v", "a"), [*g, "a"])
+            both.join(labels.select(*g, F.col("v").alias("a"), "label"), [*g, "a"])
             .groupBy(*g, F.col("b").alias("v"))
             .agg(F.min("label").alias("nbr_label"))
         )
         stepped = labels.join(nbr, [*g, "v"], "left").select(
-            *g, "v", F.least("label", F.coalesce("nbr_label", "label")).alias("label")
+            *g,
+            "v",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nbr_label", "label")).alias("label"),
         )
         # Pointer jumping: adopt the label of the vertex named by the label.
         hop = stepped.select(*g, F.col("v").alias("label"), F.col("label").alias("hop_label"))
         jumped = stepped.join(hop, [*g, "label"], "left").select(
-            *g, "v", F.least("label", F.coalesce("hop_label", "label")).alias("label")
+            *g, "v", "old", F.least("label", F.coalesce("hop_label", "label")).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), [*g, "v"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        # The previous label travels with each vertex, so the test for change
+        # reads the checkpoint once instead of joining the old labels back.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels.select(*g, F.col("v").alias("vertex"), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
