@@ -14,21 +14,17 @@ from pyspark.sql import types as T
 
 from tradepanel.functions.codes import REVISION_LABELS, fix_iso_codes, reporter_token
 from tradepanel.functions.text import (
-    INT_MAX,
-    INT_MIN,
     MISSING_TOKENS,
     clean_field,
     clean_name,
     clean_names,
     is_plain_number,
-    lenient_double,
     lenient_int,
     trim_whitespace,
 )
 from tradepanel.operators.relational import bounded_broadcast, duplicate_keys, null_safe_anti_join
 from tradepanel.plans.tariffs import (
     CONCORDANCE_MAX_ROWS,
-    MEASURES,
     MIN_YEAR,
     TARGET_LABEL,
     concordance_long,
