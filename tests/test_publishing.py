@@ -128,3 +128,27 @@ def test_panel_slice_reader(spark, small_tables, scratch):
     want = full.where(full.year.between(2005, 2010) & full.reporter_iso.isin(some))
     assert sorted(map(tuple, part.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert part.schema == TARIFF_PANEL_SCHEMA
+
+
+def test_archive_upsert_replaces_only_affected_folders(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from test_panels import LINE_SCHEMA, concordance, line, tariff_lines
+    from tradepanel.plans.publishing import upsert_tariff_archives
+    from tradepanel.plans.tariffs import PANEL_KEYS, tariff_panel
+
+    earlier = tariff_lines(spark)
+    conc = concordance(spark)
+    publish_partitioned(tariff_panel(earlier, conc), scratch, PANEL_KEYS)
+    untouched = sorted(os.listdir(local(f"{scratch}/2005/cod")))
+    # An invented later delivery: the 2002 member comes again, now for 2003.
+    later = spark.createDataFrame(
+        [line("A_00000003.zip", "MFN_H0_ROM_2002.CSV", 1, "H0", "2003", "010110", "6")], LINE_SCHEMA
+    )
+    every = earlier.unionByName(later)
+    result = upsert_tariff_archives(spark, every, later.select("archive").distinct(), conc, scratch)
+    assert ("2002", "rou") in result.retired
+    back = read_tariff_panel(spark, scratch)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, tariff_panel(every, conc).collect()), key=repr)
+    assert sorted(os.listdir(local(f"{scratch}/2005/cod"))) == untouched
+    assert back.where(F.col("year") == 2002).count() == 0
