@@ -152,3 +152,19 @@ def test_archive_upsert_replaces_only_affected_folders(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, tariff_panel(every, conc).collect()), key=repr)
     assert sorted(os.listdir(local(f"{scratch}/2005/cod"))) == untouched
     assert back.where(F.col("year") == 2002).count() == 0
+
+
+def test_agreement_year_upsert(spark, scratch):
+    from test_panels import countries, dyads
+    from tradepanel.plans.publishing import publish_agreement_panel, read_agreement_panel, upsert_agreement_years
+
+    dim = countries(spark)
+    old = dyads(spark, [(2002, "Chile", "Peru", 0), (2003, "Chile", "Peru", 0), (2004, "Peru", "Chile", 1)])
+    publish_agreement_panel(old, dim, scratch)
+    kept_2002 = sorted(os.listdir(local(f"{scratch}/2002")))
+    # New rows for 2003 (resolvable) and 2004 (unresolvable, so 2004 keeps its folder).
+    new = dyads(spark, [(2003, "Chile", "Peru", 1), (2004, "Atlantis", "Chile", 1)])
+    upsert_agreement_years(new, dim, scratch)
+    back = sorted(map(tuple, read_agreement_panel(spark, scratch).collect()))
+    assert back == [(2002, "chl", "per", 0), (2003, "chl", "per", 1), (2004, "per", "chl", 1)]
+    assert sorted(os.listdir(local(f"{scratch}/2002"))) == kept_2002
