@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradepanel.functions.codes import COUNTRY_ALIASES, fix_iso_codes, require_reporter_token
+from tradepanel.functions.codes import COUNTRY_ALIASES, fix_iso_codes, reporter_token, require_reporter_token
 from tradepanel.plans.agreements import MIN_YEAR, agreement_panel
 from tradepanel.plans.tariffs import (
     MEASURES,
@@ -256,10 +256,18 @@ def upsert_tariff_archives(
     the affected year/reporter folders are recomputed, over all archives
     (a member delivered twice keeps the greatest archive name), and replaced;
     an affected folder left with no rows is retired.  Unaffected folders keep
-    their files.
+    their files.  Only the members of affected reporters are typed.
     """
     shared_dir(spark)
     keys = affected_panel_keys(lines, new_archives).checkpoint(eager=True)
+    # A member's lines all belong to the reporter in its name, so only the
+    # members of affected reporters are typed (one row per member decides).
+    names = lines.select("filename").distinct()
+    names = names.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename"))))
+    scoped_names = names.join(
+        keys.select(F.col("reporter_iso").alias("__reporter")).distinct(), "__reporter", "left_semi"
+    ).select("filename")
+    lines = lines.join(scoped_names, "filename", "left_semi")
     typed = tariff_ingest(lines).join(
         keys.withColumnRenamed("reporter_iso", "reporter_iso3"), ["year", "reporter_iso3"], "left_semi"
     )
