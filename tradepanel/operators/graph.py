@@ -5,8 +5,8 @@ vertex, the smallest label among itself and its neighbours, and (2) jumps
 pointers: a vertex adopts the label of the vertex its label names.  Labels
 only decrease and the smallest id of a component spreads along every path,
 so at the fixed point each vertex carries the smallest id of its component.
-Rounds are bounded by the component diameter (pointer jumping shortens long
-chains).
+The rounds end when no label changes; pointer jumping keeps them few on long
+chains.
 
 Each round is a join of the edge list with the labels plus map-side-combined
 ``min`` aggregations, so a hub vertex is handled by adaptive skew-join
@@ -23,14 +23,12 @@ from pyspark.sql import functions as F
 from tradepanel.sources.storage import shared_dir
 
 
-def connected_components(
-    edges: DataFrame, groups=(), src: str = "src", dst: str = "dst", max_rounds: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, groups=(), src: str = "src", dst: str = "dst") -> DataFrame:
     """``(*groups, vertex, component)`` where ``component`` is the smallest vertex id.
 
     ``edges`` holds undirected edges ``(*groups, src, dst)``; each group
     (for example a year) is a separate graph.  Vertices are the ends of the
-    edges.  Raises if the labels have not settled after ``max_rounds``.
+    edges.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -43,7 +41,7 @@ def connected_components(
     labels = both.select(*g, F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
     labels = labels.checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among the neighbours of each vertex.
         nbr = (
             both.join(labels.select(*g, F.col("v").alias("a"), "label"), [*g, "a"])
@@ -68,4 +66,3 @@ def connected_components(
         labels = jumped.drop("old")
         if changed == 0:
             return labels.select(*g, F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
