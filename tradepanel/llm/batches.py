@@ -38,12 +38,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     The second array has one more entry than there are texts: text ``i`` lies
     in ``[starts[i], starts[i + 1] - 1)``.
     """
-    texts = pc.fill_null(column, "").cast(pa.large_binary())
-    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(texts)], texts), b"\x00")[0].as_buffer()
-    data = np.empty(len(joined) + 1, np.uint8)
-    data[:-1] = np.frombuffer(joined, np.uint8)
-    data[-1] = 0
+    texts = [text.encode() for text in text_list(column)]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
     return data, np.concatenate([[0], np.cumsum(lengths + 1)])
 
 

@@ -237,6 +237,18 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Documents without an id stay, and rows that share an id count as one document.
+    """
+    groups = near_duplicates(docs, id_col, text_col, words, max_bits)
+    removed = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    return docs.join(materialise(removed, "simhash-removed"), id_col, "left_anti").select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``: shingles of three words, at most three bits apart."""
     return near_duplicates(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
