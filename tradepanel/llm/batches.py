@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1_000_000
 
 
 def by_bytes(batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def powers(base: int, n: int) -> np.ndarray:
     have = _powers[base]
     while len(have) < n:
         have = np.concatenate([have, have * np.uint64(pow(base, len(have), 1 << 64))])
-    _powers[base] = have if len(have) <= 1 << 24 else have[: 1 << 20]
+    _powers[base] = have if len(have) <= 1 << 22 else have[: 1 << 20]
     return have[:n]
 
 

@@ -32,7 +32,7 @@ class MergeRules:
         key = (left, right)
         answer = self._known.get(key)
         if answer is None:
-            if len(self._known) > 1_000_000:
+            if len(self._known) > 100_000:
                 self._known.clear()
             answer = self._known[key] = self._walk_back(left, right)
         return answer

@@ -72,7 +72,7 @@ class Codec:
 
     PAIR_SLOTS = 1 << 20
     WORD_SLOTS = 1 << 20
-    POOL = 1 << 22
+    POOL = 1 << 21
 
     def __init__(self, model: dict):
         self.rules, self.runs, self.byte_ids = model["rules"], model["runs"], np.array(model["bytes"], np.int32)

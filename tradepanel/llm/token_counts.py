@@ -137,7 +137,7 @@ class WordCounter:
     there, and how many tokens lie before it, relative to the tokens so far.
     """
 
-    MOST_TRANSITIONS = 600_000
+    MOST_TRANSITIONS = 250_000
 
     def __init__(self, tokens: dict[bytes, int], rules: MergeRules):
         self.rules = rules
@@ -189,7 +189,7 @@ class WordCounter:
 class Counter:
     """Counts the tokens of many texts at once; remembers the words it has seen."""
 
-    SLOTS = 1 << 22
+    SLOTS = 1 << 21
 
     def __init__(self, tokens: dict[bytes, int], rules: MergeRules, special: list[str]):
         self.words = WordCounter(tokens, rules)
