@@ -6,7 +6,7 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import tradepanel
@@ -15,18 +15,23 @@ from tradepanel.sources.storage import fresh_dir
 PACKAGE = "tradepanel_code.zip"
 
 
-def map_batches(df: DataFrame, task, schema) -> DataFrame:
-    """``df.mapInArrow(task, schema)`` on executors that need no copy of this package installed.
+def share_code(spark: SparkSession) -> None:
+    """Send this package's source to the executors, once per session, as ``--py-files`` does.
 
-    The package's source goes to the executors once per session, as with ``--py-files``.
+    Tasks in Python then run on executors that have no copy of it installed.
     """
-    context, source = df.sparkSession.sparkContext, Path(tradepanel.__file__).parent
+    context, source = spark.sparkContext, Path(tradepanel.__file__).parent
     if source.is_dir() and not any(file.endswith(PACKAGE) for file in context.listFiles):
         package = Path(tempfile.mkdtemp(prefix="tradepanel-")) / PACKAGE
         with zipfile.ZipFile(package, "w") as archive:
             for file in sorted(source.rglob("*.py")):
                 archive.write(file, file.relative_to(source.parent))
         context.addPyFile(str(package))
+
+
+def map_batches(df: DataFrame, task, schema) -> DataFrame:
+    """``df.mapInArrow(task, schema)`` for tasks that use this package."""
+    share_code(df.sparkSession)
     return df.mapInArrow(task, schema)
 
 
