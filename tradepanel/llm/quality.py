@@ -60,7 +60,8 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words_at = np.flatnonzero(inside & np.append(True, ~inside[:-1]))
     hashes, of = run_hashes(symbols, words_at), owner[words_at]
     words = np.bincount(of, minlength=len(starts))
-    again = np.append(False, (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1]))
+    again = np.zeros(len(hashes), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])
     distinct = np.unique(hashes ^ (of.astype(np.uint64) << np.uint64(40)), return_index=True)[1]
     features = np.column_stack([
         counts[:, :CLOSING] / np.maximum(lengths, 1)[:, None],

@@ -33,8 +33,11 @@ def quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
         if (excess <= 0).all():
             return flow
         for shard in np.flatnonzero(excess > 0):
-            cut = np.minimum(flow[:, shard], -(-flow[:, shard] * excess[shard] // flow[:, shard].sum()))
-            flow[:, shard] -= cut
+            # Turn away just the excess, in proportion, with the remainder from the largest flows.
+            into = flow[:, shard]
+            kept = into - into * excess[shard] // into.sum()
+            kept[np.argsort(-kept)[: excess[shard] - (into - kept).sum()]] -= 1
+            flow[:, shard] = kept
 
 
 def _constant(values) -> Column:
