@@ -120,3 +120,13 @@ def test_alias_table_shape():
     assert len({c for _, c in COUNTRY_ALIASES}) == 48
     assert dict(COUNTRY_ALIASES)["north korea"] == "pkr"
     assert all(fold_python(n) == n for n in names)
+
+
+def test_letters_with_two_marks_fold_to_their_base(spark):
+    row = spark.range(1).select(ascii_fold(F.lit("Việt Nam")).alias("x")).first()
+    assert row.x == "viet nam"
+
+
+def test_cleaned_names_stay_unique():
+    names = clean_names(["Year", "Year_2", "year"])
+    assert len(set(names)) == 3 and names[:2] == ["year", "year_2"]

@@ -43,14 +43,14 @@ STROKE_FOLDS = {"ø": "o", "đ": "d", "ł": "l", "ħ": "h", "ŧ": "t", "ı": "i"
 
 
 def _accent_folds() -> dict[str, str]:
-    """Lower-case accented Latin letters (U+00C0 to U+024F) to their base letter.
+    """Lower-case accented Latin letters (U+00C0 to U+024F, U+1E00 to U+1EFF) to their base letter.
 
     The table is derived from the Unicode canonical decomposition: a letter
     whose decomposition is one ASCII letter followed by combining marks folds
     to that letter.
     """
     table = {}
-    for code_point in range(0x00C0, 0x0250):
+    for code_point in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         char = chr(code_point)
         if char != char.lower():
             continue
@@ -156,15 +156,13 @@ def clean_name(raw: str) -> str:
 
 
 def clean_names(raw_names: list[str]) -> list[str]:
-    """Clean a whole header; a name already taken gets ``_2``, ``_3``... in order."""
-    taken: dict[str, int] = {}
-    out = []
+    """Clean a whole header; a name already taken gets the first free of ``_2``, ``_3``..."""
+    out: list[str] = []
     for raw in raw_names:
-        name = clean_name(raw)
-        if name in taken:
-            taken[name] += 1
-            name = f"{name}_{taken[name]}"
-        else:
-            taken[name] = 1
+        base = name = clean_name(raw)
+        number = 1
+        while name in out:
+            number += 1
+            name = f"{base}_{number}"
         out.append(name)
     return out

@@ -53,8 +53,9 @@ def spread_if_narrow(df: DataFrame, by=(), min_partitions: int | None = None) ->
     otherwise run every narrow step that follows in a single task; it is
     hash-partitioned on ``by`` first (columns that are close to unique, so
     the spread is even).  Hashing avoids the local sort that a round-robin
-    repartition performs to stay deterministic on retry.  The check reads
-    only file metadata.
+    repartition performs to stay deterministic on retry.  Use it on plain
+    table scans, where the check reads only file metadata; of any other plan
+    it would run the shuffle stages.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

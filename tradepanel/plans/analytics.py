@@ -172,7 +172,7 @@ def trade_weighted_tariff(
 ) -> DataFrame:
     """Import-weighted MFN rate per reporter and year, HS 2002 trade weighting HS 2012 rates.
 
-    Six-digit import values are summed per (year, reporter, HS 2002 code),
+    Six-digit import values from single partners (not the world total) are summed per (year, reporter, HS 2002 code),
     spread evenly over the HS 2012 codes the concordance maps each code to
     (so a split does not count the value twice), and joined to the reporter's
     mean rate for that commodity and year.  Output per (year, reporter):
@@ -184,6 +184,7 @@ def trade_weighted_tariff(
             (F.col("aggregate_level") == 6)
             & (F.col("trade_flow") == "import")
             & (F.col("year") >= min_year)
+            & (F.col("partner_iso") != "wld")
             & F.col("trade_value_usd").isNotNull()
         )
         .groupBy("year", "reporter_iso", F.col("commodity_code").alias("hs02"))
@@ -198,11 +199,11 @@ def trade_weighted_tariff(
     )
     fan = links.groupBy("hs02").agg(F.count(F.lit(1)).alias("__targets"))
     links = links.join(fan, "hs02")
-    weighted = imports.join(links, "hs02", "left").select(
-        "year",
-        "reporter_iso",
-        "hs12",
-        (F.col("value") / F.coalesce(F.col("__targets"), F.lit(1))).alias("weight"),
+    # One row per commodity, however many source codes feed it.
+    weighted = (
+        imports.join(links, "hs02", "left")
+        .groupBy("year", "reporter_iso", "hs12")
+        .agg(F.sum(F.col("value") / F.coalesce(F.col("__targets"), F.lit(1))).alias("weight"))
     )
     rates = (
         panel.where(F.col("commodity_code").isNotNull() & F.col("simple_average").isNotNull())
@@ -350,7 +351,7 @@ def gravity_rta_effect(trade: DataFrame, panel: DataFrame, min_year: int = MIN_Y
         if rank > rank_without:
             beta = np.linalg.pinv(xx) @ xy
             estimate = float(beta[0])
-            dof = n_obs - int(counts["n_pairs"]) - (len(years) - 1)
+            dof = n_obs - int(counts["n_pairs"]) - int(rank)
             sse = float(totals["yy"] - beta @ xy)
             if dof > 0:
                 cov = np.linalg.pinv(xx) * max(sse, 0.0) / dof

@@ -104,7 +104,7 @@ def widest_fan_in_sources(triples: DataFrame, revision: str = "H0") -> DataFrame
     The target is chosen by Spark (most distinct sources, then smallest
     code) and semi-joined back, so no value passes through the driver.
     """
-    fan = concordance_fan_in(triples).where(F.col("nomen_code") == revision)
+    fan = concordance_fan_in(triples).where((F.col("nomen_code") == revision) & F.col("commodity_code").isNotNull())
     top = fan.orderBy(F.col("n_sources").desc(), F.col("commodity_code").asc()).limit(1)
     picked = triples.where(F.col("nomen_code") == revision).join(
         top.select("nomen_code", "commodity_code"), ["nomen_code", "commodity_code"], "left_semi"

@@ -183,7 +183,8 @@ FAN_IN_SOURCES_SQL = f"""
 WITH {TRIPLES_CTE},
 fan AS (
   SELECT commodity_code, count(DISTINCT product_code) AS n FROM triples
-  WHERE nomen_code = 'H0' AND product_code IS NOT NULL GROUP BY commodity_code HAVING count(DISTINCT product_code) > 1),
+  WHERE nomen_code = 'H0' AND product_code IS NOT NULL AND commodity_code IS NOT NULL
+  GROUP BY commodity_code HAVING count(DISTINCT product_code) > 1),
 top AS (SELECT commodity_code FROM fan ORDER BY n DESC, commodity_code LIMIT 1)
 SELECT DISTINCT product_code FROM triples
 WHERE nomen_code = 'H0' AND product_code IS NOT NULL AND commodity_code IN (SELECT commodity_code FROM top)"""

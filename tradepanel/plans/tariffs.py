@@ -52,7 +52,7 @@ MIN_YEAR = 2002
 # Target revision of the published panel: HS 2012.
 TARGET_LABEL = "H4"
 
-PROVENANCE_COLUMNS = ("archive", "filename", "line_no")
+PROVENANCE_COLUMNS = ("archive", "filename")
 MEASURES = (
     "sum_of_rates",
     "min_rate",
@@ -121,9 +121,12 @@ def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES, members: DataFrame |
     small, a shuffle join otherwise).  ``members`` may supply the winning
     ``(filename, archive)`` pairs when they are known from elsewhere (an
     index of every delivery), for lines that hold only part of the history.
+    Lines without a ``line_no``, as extracted files have none, get a missing one.
     """
     require_columns(lines, PROVENANCE_COLUMNS, "tariff lines")
-    csv = spread_if_narrow(lines.where(is_csv_member(F.col("filename"))), PROVENANCE_COLUMNS)
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("int"))
+    csv = lines.where(is_csv_member(F.col("filename")))
     if members is None:
         winners = latest_members(lines, fixes)
     else:
@@ -299,7 +302,7 @@ def reporter_audit(typed: DataFrame, country_codes: DataFrame, universe: DataFra
 
 
 def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "mfn_tariff_lines")
+    return spread_if_narrow(read_table(spark, tables_dir, "mfn_tariff_lines"), (*PROVENANCE_COLUMNS, "line_no"))
 
 
 def concordance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
