@@ -59,3 +59,11 @@ def test_quotes_are_linked_and_cut_out(spark):
         (1, 3): ("Hello", None, 3, 0), (2, 1): ("Another mailbox", None, 1, 0), (None, None): ("", None, None, 0),
     }
     assert quotation.link_quotations(table.limit(0)).count() == 0
+
+
+def test_long_threads_reach_their_start(spark):
+    # Invented mails: each answers the one before it.
+    mails = [(1, i, "user", f"> mail {i - 1}\nmail {i}") for i in range(21)] + [(2, i, "user", f"> mail {i - 1}\nmail {i}") for i in range(2)]
+    table = spark.createDataFrame(mails, "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.turn): (r.reply_to, r.root, r.depth) for r in quotation.link_quotations(table).collect()}
+    assert found == {(c, i): (i - 1 if i else None, 0, i) for c, i, *_ in mails}

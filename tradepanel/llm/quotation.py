@@ -69,20 +69,30 @@ def link_quotations(
         .groupBy("scope", "at", "author").agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("scope", "at").agg(F.max(F.struct("lines", "author"))["author"].alias("reply_to"))
     )
-    # Every round follows the links twice as far.
-    links = materialise(answers.select("scope", "at", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth")), "quotation-links")
-    while True:
-        above = links.select("scope", F.col("at").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+    # A link is open while the message it leads to is a reply itself.  Every round follows
+    # the open links twice as far; the others are set aside, so long threads cost no extra
+    # rounds for short ones.
+    answers = materialise(answers, "quotation-answers")
+    replies = answers.select("scope", F.col("at").alias("reply_to"), F.lit(True).alias("open"))
+    links = materialise(
+        answers.join(replies, ["scope", "reply_to"], "left").select(
+            "scope", "at", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), F.coalesce("open", F.lit(False)).alias("open")
+        ),
+        "quotation-links",
+    )
+    ended, going = links.where("not open"), links.where("open")
+    while not going.isEmpty():
+        above = ended.union(going).select(
+            "scope", F.col("at").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("next_open")
+        )
         links = materialise(
-            links.join(above, ["scope", "root"], "left").select(
-                "scope", "at", "reply_to", F.coalesce("next", "root").alias("root"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
+            going.join(above, ["scope", "root"]).select(
+                "scope", "at", "reply_to", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("next_open").alias("open")
             ),
             "quotation-links",
         )
-        if links.where("moved").isEmpty():
-            break
-        links = links.drop("moved")
+        ended, going = ended.union(links.where("not open")), links.where("open")
+    links = ended.drop("open")
     return rows.join(links, ["scope", "at"], "left").select(
         F.col("scope").alias(scope_col), F.col("at").alias(order_col), F.col("role").alias(role_col), F.col("text").alias(text_col),
         "reply_to", F.coalesce("root", "at").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"), "quoted_lines",
