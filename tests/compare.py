@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("treaty_dyads", "country_names", "country_codes", "hs_concordance", "mfn_tariff_lines", "trade_flows")
+TABLES = ("treaty_dyads", "country_names", "country_codes", "hs_concordance", "mfn_tariff_lines", "trade_flows", "bilateral_exports")
 
 
 def _norm(value):

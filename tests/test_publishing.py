@@ -168,3 +168,13 @@ def test_agreement_year_upsert(spark, scratch):
     back = sorted(map(tuple, read_agreement_panel(spark, scratch).collect()))
     assert back == [(2002, "chl", "per", 0), (2003, "chl", "per", 1), (2004, "per", "chl", 1)]
     assert sorted(os.listdir(local(f"{scratch}/2002"))) == kept_2002
+
+
+def test_hive_layout_restores_any_code_as_text(spark, scratch):
+    # Invented codes that look like numbers or hold characters that folder names can't.
+    rows = [(2002, code, i) for i, code in enumerate(["007", "2005", "a/b", "50%", "x=y", "c d+e", "\u00e9", "_u"])]
+    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("code", T.StringType()), T.StructField("n", T.IntegerType())])
+    publish_partitioned(spark.createDataFrame(rows, schema), scratch, ["year", "code"], "hive")
+    assert sorted(map(tuple, read_partitioned(spark, scratch, schema, ["year", "code"], "hive").collect())) == sorted(rows)
+    some = read_partitioned(spark, scratch, schema, ["year", "code"], "hive", {"code": lambda v: v == "a/b"})
+    assert [tuple(r) for r in some.collect()] == [(2002, "a/b", 2)]

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from tradepanel.plans import agreements, analytics, audits, concordance, publishing, tariffs
+from tradepanel.plans import agreements, analytics, audits, concordance, datasets, publishing, tariffs
 from tradepanel.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -60,6 +60,11 @@ JOBS = {
     "reporter_year_coverage": analytics.reporter_year_coverage_job,
     "tariff_rta_panel": analytics.tariff_rta_panel_job,
     "rta_trade_share": analytics.rta_trade_share_job,
+    "tariff_series_filled": datasets.tariff_series_filled_job,
+    "gravity_dataset": datasets.gravity_dataset_job,
+    "tariff_panel_release_diff": datasets.tariff_release_diff_job,
+    "tariff_panel_hive_layout": publishing.tariff_panel_hive_layout_job,
+    "agreement_panel_hive_layout": publishing.agreement_panel_hive_layout_job,
 }
 
 

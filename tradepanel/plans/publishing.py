@@ -100,6 +100,15 @@ def agreement_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_agreement_panel(spark, root)
 
 
+def agreement_panel_hive_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the agreement panel under ``year=2002/`` folders and return the tree read back."""
+    root = fresh_dir(spark, "agreement_panel_hive")
+    publish_agreement_panel(
+        read_table(spark, tables_dir, "treaty_dyads"), read_table(spark, tables_dir, "country_names"), root, "hive"
+    )
+    return read_agreement_panel(spark, root, "hive")
+
+
 def save_checkpoint(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` as one unpartitioned Parquet dataset at ``path`` and read it back.
 
@@ -214,6 +223,19 @@ def tariff_panel_job(spark: SparkSession, tables_dir: str, root: str | None = No
     return read_tariff_panel(spark, root)
 
 
+def tariff_panel_hive_layout_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the tariff panel under ``year=2002/reporter_iso=are/`` folders and return the tree read back.
+
+    A tree with a success marker is returned as it is, without reading the inputs.
+    """
+    root = root or fresh_dir(spark, "tariff_panel_hive")
+    if not is_published(spark, root):
+        typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))
+        panel = harmonize_products(typed, concordance_long(read_table(spark, tables_dir, "hs_concordance")))
+        publish_partitioned(panel, root, PANEL_KEYS, "hive", retire_unwritten=True)
+    return read_tariff_panel(spark, root, "hive")
+
+
 def tariff_panel_retarget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tariff panel in HS 2007 codes (H3 lines pass through), unpublished."""
     typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))

@@ -380,6 +380,37 @@ SELECT s.year, s.reporter_iso, s.n_commodities, s.mean_simple_average,
        coalesce(p.n_rta_partners, 0) AS n_rta_partners
 FROM summary s LEFT JOIN partners p ON p.year = s.year AND p.country = s.reporter_iso"""
 
+TARIFF_SERIES_FILLED_SQL = f"""{_PANEL},
+known AS (
+  SELECT reporter_iso, commodity_code, year, avg(simple_average) AS rate FROM panel
+  WHERE commodity_code IS NOT NULL AND simple_average IS NOT NULL GROUP BY ALL),
+spans AS (SELECT reporter_iso, commodity_code, min(year) AS a, max(year) AS b FROM known GROUP BY ALL),
+wanted AS (
+  SELECT s.reporter_iso, s.commodity_code, c.year
+  FROM spans s JOIN (SELECT DISTINCT year FROM known) c ON c.year BETWEEN s.a AND s.b)
+SELECT w.reporter_iso, w.commodity_code, w.year, k.rate, k.year AS source_year
+FROM wanted w ASOF JOIN known k
+  ON w.reporter_iso = k.reporter_iso AND w.commodity_code = k.commodity_code AND w.year >= k.year"""
+
+GRAVITY_DATASET_SQL = f"""{_PANEL}, {AGREEMENT_PANEL_CTE},
+flows AS (
+  SELECT year, exporter_iso, importer_iso, CAST(sum(exports_usd) AS BIGINT) AS exports_usd
+  FROM bilateral_exports WHERE year >= 2002 AND exporter_iso <> importer_iso GROUP BY ALL),
+rates AS (SELECT year, reporter_iso, avg(simple_average) AS rate FROM panel GROUP BY ALL)
+SELECT f.year, f.exporter_iso, f.importer_iso, f.exports_usd,
+       CAST((f.year, f.exporter_iso, f.importer_iso) IN (
+         SELECT (year, country1, country2) FROM agreements WHERE rta = 1
+         UNION SELECT (year, country2, country1) FROM agreements WHERE rta = 1) AS INTEGER) AS rta,
+       r.rate AS importer_mfn_rate
+FROM flows f LEFT JOIN rates r ON r.year = f.year AND r.reporter_iso = f.importer_iso"""
+
+# The first release is the panel of the same text with the least archive of each member.
+_FIRST_PANEL_SQL = HARMONIZE_PRODUCTS_SQL.replace("max(archive)", "min(archive)")
+TARIFF_RELEASE_DIFF_SQL = f"""
+WITH current AS ({HARMONIZE_PRODUCTS_SQL}), first AS ({_FIRST_PANEL_SQL})
+SELECT 'added' AS change, * FROM (FROM current EXCEPT FROM first)
+UNION ALL SELECT 'removed', * FROM (FROM first EXCEPT FROM current)"""
+
 RTA_TRADE_SHARE_SQL = f"""
 WITH {AGREEMENT_PANEL_CTE},
 in_force AS (
@@ -444,4 +475,9 @@ REFERENCE_SQL: dict[str, str] = {
     "reporter_year_coverage": REPORTER_YEAR_COVERAGE_SQL,
     "tariff_rta_panel": TARIFF_RTA_PANEL_SQL,
     "rta_trade_share": RTA_TRADE_SHARE_SQL,
+    "tariff_series_filled": TARIFF_SERIES_FILLED_SQL,
+    "gravity_dataset": GRAVITY_DATASET_SQL,
+    "tariff_panel_release_diff": TARIFF_RELEASE_DIFF_SQL,
+    "tariff_panel_hive_layout": TARIFF_PANEL_SQL,
+    "agreement_panel_hive_layout": AGREEMENT_PANEL_SQL,
 }

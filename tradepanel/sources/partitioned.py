@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from tradepanel.sources.storage import FileSystem
 SUCCESS_MARKER = "_SUCCESS"
 REPLACED_DIR = "_replaced"
 
-# A key value must be usable verbatim as a folder name and in a file URI:
+# In the bare layout a key value must be usable verbatim as a folder name and in a file URI:
 # URI-unreserved characters only, not empty and not starting with "_" or "."
 # (readers skip such folders).  NULL keys are refused as well.
 SAFE_KEY_PATTERN = r"^[A-Za-z0-9~-][A-Za-z0-9._~-]*$"
@@ -60,15 +61,18 @@ def is_published(spark: SparkSession, root: str) -> bool:
     return FileSystem(spark, root).exists(f"{root}/{SUCCESS_MARKER}")
 
 
-def guard_partition_keys(df: DataFrame, keys) -> DataFrame:
-    """Fail the write job on a NULL, empty, escaped or ``_``/``.``-led key value.
+def guard_partition_keys(df: DataFrame, keys, layout: str = "bare") -> DataFrame:
+    """Fail the write job on key values that the layout can't restore.
+
+    These are NULL and empty values, and in the bare layout also ``_``/``.``-led
+    values and characters that Spark escapes in folder names.
 
     The check is part of the write's own projection, so it costs no extra
     pass over the data.
     """
     for key in keys:
         text = F.col(key).cast("string")
-        bad = text.isNull() | ~text.rlike(SAFE_KEY_PATTERN)
+        bad = text.isNull() | (~text.rlike(SAFE_KEY_PATTERN) if layout == "bare" else text == "")
         message = F.concat(
             F.lit(f"cannot publish partition key {key}="), F.coalesce(text, F.lit("NULL"))
         )
@@ -121,7 +125,7 @@ def publish_partitioned(
     staging = f"{root}/_staging-{run_id}"
     history = f"{root}/{REPLACED_DIR}/{run_id}"
 
-    data = guard_partition_keys(df, keys)
+    data = guard_partition_keys(df, keys, layout)
     data = data.hint("rebalance", *keys) if keys else data.hint("rebalance")
     writer = data.write.mode("errorifexists")
     if max_records_per_file:
@@ -189,7 +193,7 @@ def leaf_folders(fs: FileSystem, root: str, keys, layout: str, where) -> list[tu
                     value = name[len(key) + 1 :]
                 else:
                     value = name
-                if test is not None and not test(value):
+                if test is not None and not test(unquote(value) if layout == "hive" else value):
                     continue
                 deeper.append((f"{rel}/{name}" if rel else name, values + (value,)))
         leaves = deeper
@@ -221,13 +225,14 @@ def read_partitioned(
     leaves = leaf_folders(fs, root, keys, layout, where)
     if not leaves:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(data_schema).parquet(*[f"{root}/{rel}" for rel, _ in leaves])
+    paths = [f"{root}/{rel}" for rel, _ in leaves]
+    if layout == "hive":  # Spark restores the keys itself, in the types of the schema
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+    df = spark.read.schema(data_schema).parquet(*paths)
     parts = F.split(F.col("_metadata.file_path"), "/")
     depth = len(keys)
     key_cols = {}
     types = {f.name: f.dataType for f in schema.fields}
     for i, key in enumerate(keys):
-        folder = F.element_at(parts, -(depth - i) - 1)
-        value = folder if layout == "bare" else F.substring_index(folder, "=", -1)
-        key_cols[key] = value.cast(types[key]).alias(key)
+        key_cols[key] = F.element_at(parts, -(depth - i) - 1).cast(types[key]).alias(key)
     return df.select(*[key_cols[f.name] if f.name in key_cols else F.col(f.name) for f in schema.fields])
