@@ -25,6 +25,7 @@ from tradepanel.plans.tariffs import (
     MEASURES,
     PANEL_KEYS,
     TARGET_LABEL,
+    TYPED_COLUMNS,
     clean_headers,
     concordance_long,
     harmonize_products,
@@ -34,6 +35,7 @@ from tradepanel.plans.tariffs import (
     type_fields,
 )
 from tradepanel.plans.audits import tariff_rejects
+from tradepanel.sources.archives import read_csv_members, read_tariff_archives
 from tradepanel.sources.partitioned import (
     PublishResult,
     is_published,
@@ -236,6 +238,33 @@ def tariff_panel_hive_layout_job(spark: SparkSession, tables_dir: str, root: str
     return read_tariff_panel(spark, root, "hive")
 
 
+def publish_lines(lines: DataFrame, concordance: DataFrame, root: str, layout: str = "bare") -> DataFrame:
+    """Publish the tariff panel of ``lines`` under ``root`` and return the tree read back.
+
+    Every column that the panel doesn't know stays in it as trimmed text.
+    """
+    typed = tariff_ingest(lines)
+    further = [c for c in typed.columns if c not in TYPED_COLUMNS]
+    panel = harmonize_products(typed, concordance_long(concordance), extra_columns=("remarks", *further))
+    publish_partitioned(panel, root, PANEL_KEYS, layout, retire_unwritten=True)
+    schema = T.StructType([*TARIFF_PANEL_SCHEMA, *[T.StructField(c, T.StringType()) for c in further]])
+    return read_partitioned(lines.sparkSession, root, schema, PANEL_KEYS, layout)
+
+
+def publish_deliveries(spark: SparkSession, deliveries, concordance: DataFrame, root: str, work_dir: str) -> DataFrame:
+    """Publish the tariff panel from delivery archives, which stay as they are.
+
+    The parsed lines are staged under ``work_dir``, so each member is parsed once.
+    """
+    lines = stage_table(read_tariff_archives(spark, deliveries).drop("other_fields"), f"{work_dir}/lines")
+    return publish_lines(lines, concordance, root)
+
+
+def publish_csv_files(spark: SparkSession, folders, concordance: DataFrame, root: str) -> DataFrame:
+    """Publish the tariff panel from extracted CSV files, one folder per archive, which stay as they are."""
+    return publish_lines(read_csv_members(spark, folders), concordance, root)
+
+
 def tariff_panel_retarget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tariff panel in HS 2007 codes (H3 lines pass through), unpublished."""
     typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))
