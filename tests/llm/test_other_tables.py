@@ -67,3 +67,14 @@ def test_long_threads_reach_their_start(spark):
     table = spark.createDataFrame(mails, "conv_id long, turn long, role string, text string")
     found = {(r.conv_id, r.turn): (r.reply_to, r.root, r.depth) for r in quotation.link_quotations(table).collect()}
     assert found == {(c, i): (i - 1 if i else None, 0, i) for c, i, *_ in mails}
+
+
+def replies(spark, mails):
+    table = spark.createDataFrame([(1, at, "user", text) for at, text in mails], "conv_id long, turn long, role string, text string")
+    return {r.turn: (r.reply_to, r.root, r.depth) for r in quotation.link_quotations(table).collect()}
+
+
+def test_nested_quotes_link_replies_to_missing_messages(spark):
+    # Invented mails: 2 answers a mail that is missing and 3 one without text; both nest the quote of 0.
+    found = replies(spark, [(0, "Shall we meet?"), (1, None), (2, ">> Shall we meet?\n> Lost.\nGood."), (3, ">>> never sent\n>> Shall we meet?\nFine.")])
+    assert found == {0: (None, 0, 0), 1: (None, 1, 0), 2: (0, 0, 1), 3: (0, 0, 1)}

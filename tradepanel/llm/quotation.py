@@ -3,8 +3,9 @@
 In exported mail and forum posts a reply carries what it answers as quoted lines, marked
 by one ``>`` for each level.  The quotes are parsed into passages by level, normalised
 and hashed, and joined to the message that wrote the passage first.  The message
-that a reply quotes at its first level is the one it answers; following these links
-to their start gives the conversation.  The quotes themselves are cut out.
+that a reply quotes at its first level is the one it answers; if that one is missing, the
+reply belongs to the nearest one quoted below it.  Following these links to their start
+gives the conversation.  The quotes themselves are cut out.
 
 A passage's author is found by one aggregation over hashes, so a passage that
 very many messages hold has one author and makes no pairs.
@@ -43,8 +44,8 @@ def link_quotations(
 
     ``scope_col`` names the mailbox or board within which quotes are looked up, and
     ``order_col`` the order of sending.  ``reply_to`` is the message that wrote most of
-    the lines quoted at the first level (the latest at a tie), ``root`` the first
-    message of the conversation and ``depth`` the replies between them; sorting by
+    the lines quoted at the first level (the latest at a tie), or at the next level of
+    which an author is known.  ``root`` is the first message of the conversation and ``depth`` the replies between them; sorting by
     ``root``, ``depth`` and ``order`` gives the conversation in reply order.  Messages that
     quote nothing known start a conversation.  Missing texts are empty; repeated
     messages are answered as one; messages without scope or order stay alone.
@@ -53,21 +54,22 @@ def link_quotations(
         F.col(scope_col).alias("scope"), F.col(order_col).alias("at"), F.col(role_col).alias("role"), parse_lines(F.col(text_col)).alias("lines")
     )
     own = F.filter("lines", lambda x: x["level"] == 0)
-    quoted = F.filter("lines", lambda x: (x["level"] == 1) & (normalised(x["line"]) != ""))
+    quoted = F.filter("lines", lambda x: (x["level"] > 0) & (normalised(x["line"]) != ""))
     hashes = lambda lines: F.array_distinct(F.transform(lines, lambda x: F.xxhash64(normalised(x["line"]))))
+    by_level = F.array_distinct(F.transform(quoted, lambda x: F.struct(x["level"].alias("level"), F.xxhash64(normalised(x["line"])).alias("line"))))
     rows = materialise(
         rows.select(
             "scope", "at", "role", F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("text"),
-            hashes(own).alias("own"), hashes(quoted).alias("quoted"), F.size(F.filter("lines", lambda x: x["level"] > 0)).alias("quoted_lines"),
+            hashes(own).alias("own"), by_level.alias("quoted"), F.size(F.filter("lines", lambda x: x["level"] > 0)).alias("quoted_lines"),
         ),
         "quotation-messages",
     )
     authors = rows.select("scope", "at", F.explode("own").alias("line")).groupBy("scope", "line").agg(F.min("at").alias("author"))
     answers = (
-        rows.select("scope", "at", F.explode("quoted").alias("line")).distinct()
+        rows.select("scope", "at", F.inline("quoted")).distinct()
         .join(authors, ["scope", "line"]).where(F.col("author") < F.col("at"))
-        .groupBy("scope", "at", "author").agg(F.count(F.lit(1)).alias("lines"))
-        .groupBy("scope", "at").agg(F.max(F.struct("lines", "author"))["author"].alias("reply_to"))
+        .groupBy("scope", "at", "level", "author").agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("scope", "at").agg(F.max(F.struct(-F.col("level"), "lines", "author"))["author"].alias("reply_to"))
     )
     # A link is open while the message it leads to is a reply itself.  Every round follows
     # the open links twice as far; the others are set aside, so long threads cost no extra
