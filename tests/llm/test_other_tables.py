@@ -78,3 +78,19 @@ def test_nested_quotes_link_replies_to_missing_messages(spark):
     # Invented mails: 2 answers a mail that is missing and 3 one without text; both nest the quote of 0.
     found = replies(spark, [(0, "Shall we meet?"), (1, None), (2, ">> Shall we meet?\n> Lost.\nGood."), (3, ">>> never sent\n>> Shall we meet?\nFine.")])
     assert found == {0: (None, 0, 0), 1: (None, 1, 0), 2: (0, 0, 1), 3: (0, 0, 1)}
+
+
+def test_repeated_texts_are_answered_at_their_latest_copy(spark):
+    # Invented mails: "Thanks" comes again and again; 5 quotes all of 2, whose last line 4 repeats.
+    mails = [(0, "Thanks"), (1, "> Thanks\nWelcome"), (2, "A plan\nThanks"), (3, "> Thanks\nSure"), (4, "Thanks"), (5, "> A plan\n> Thanks\nYes")]
+    assert {at: link[0] for at, link in replies(spark, mails).items()} == {0: None, 1: 0, 2: None, 3: 2, 4: None, 5: 2}
+
+
+def test_a_passage_of_many_messages_is_searched_in_ranges(spark):
+    uses = spark.range(4000).select(F.lit(1).alias("scope"), F.lit(7).alias("passage"), F.col("id").alias("at"), (F.col("id") % 900 == 5).alias("wrote"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r["at"]: r["author"] for r in quotation.latest_authors(uses).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {at: (at - 6) // 900 * 900 + 5 if at > 5 else None for at in range(4000)}
