@@ -105,6 +105,16 @@ def test_shards_are_even_and_keep_groups(spark, copies):
         assert np.mean([len(x) == 1 for x in homes.values()]) > 0.5
 
 
+def test_a_large_group_fills_as_few_shards_as_it_needs(spark):
+    # A third of all rows has one text: 13.3 of 40 shards.
+    text = F.when(F.col("id") % 3 == 0, F.lit("same")).otherwise(F.concat(F.lit("t"), F.col("id")))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    placed = sharding.shard_documents(docs).groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("doc_id") % 3 == 0).alias("same"))
+    rows = placed.collect()
+    assert len(rows) == 40 and {r["n"] for r in rows} == {150}
+    assert sum(r["same"] > 0 for r in rows) == 14
+
+
 def test_shard_odd_rows(spark, odd_docs):
     rows = sharding.shard_documents(odd_docs, shards=40).collect()
     assert len(rows) == odd_docs.count() and {r["size"] for r in rows if r.doc_id in (0, 1)} == {16}

@@ -3,8 +3,10 @@
 Documents with the same text are linked.  Balanced label propagation moves them to
 where most of their neighbours are: in each round every pile (the documents of one
 group in one shard) asks for the largest pile of its group that lies in a shard
-with room.  Quotas for each pair of shards let in as many as the capacities
-allow, counting what leaves in the same round.  The documents that are linked to
+with room, the smallest piles first; a group that needs several shards asks for as many
+at once.  Quotas for each pair of shards let in as many as the capacities
+allow, counting what leaves in the same round.  Documents only ever move to larger piles
+of their group, so the rounds come to an end by themselves, when no pile can move.  The documents that are linked to
 nothing then fill the shards up, so that the counts differ by one at most.
 
 The state is a table of piles, never of pairs: a group of any size has at most one
@@ -21,8 +23,6 @@ from tradepanel.llm.storage import materialise, running_total
 from tradepanel.sources.tables import read_table
 
 SHARDS = 40
-#: Rounds after which the propagation ends even if piles would still move.
-ROUNDS = 12
 
 
 def quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -44,28 +44,39 @@ def _constant(values) -> Column:
     return F.array(*[F.lit(int(v)) for v in values])
 
 
-def propagate(piles: DataFrame, capacity: int, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move piles ``(link, shard, n)`` together; no shard gets over ``capacity``."""
-    for _ in range(rounds):
+def propagate(piles: DataFrame, capacity: int, shards: int) -> DataFrame:
+    """Move piles ``(link, shard, n)`` together until none can move; no shard gets over ``capacity``."""
+    by_size = Window.partitionBy("link").orderBy(F.desc("n"), F.xxhash64("link", "shard"))
+    larger = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    smaller = by_size.rowsBetween(1, Window.unboundedFollowing)
+    swaps = False
+    while True:
         loads = np.zeros(shards, np.int64)
         for row in piles.groupBy("shard").agg(F.sum("n").alias("n")).collect():
             loads[row["shard"]] = row["n"]
         room = np.maximum(capacity - loads, 0)
-        larger = (
-            Window.partitionBy("link").orderBy(F.desc("n"), F.xxhash64("link", "shard"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        # A full shard still takes in as many as leave it, if nothing has room.
-        open_to = F.get(_constant(room > 0 if room.any() else np.ones(shards)), F.col("shard")) == 1
+        # Full shards still take in as many as leave them, up to all that is not of the group.
+        swaps = swaps or not room.any()
+        space = F.greatest(F.lit(0), capacity - F.col("n")) if swaps else F.get(_constant(room), F.col("shard"))
+        targets = F.filter(F.collect_list(F.struct("shard", F.col("space"), "upto")).over(larger), lambda t: t["space"] > 0)
         asked = materialise(
-            piles.withColumn("to", F.first(F.when(open_to, F.col("shard")), ignorenulls=True).over(larger)), "shard-wishes"
+            piles.withColumn("space", space)
+            .withColumn("upto", F.sum("space").over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("before", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
+            .withColumn("targets", targets)
+            .withColumn("to", F.coalesce(F.get(F.filter("targets", lambda t: t["upto"] > F.col("before")), F.lit(0)), F.element_at(F.when(F.size("targets") > 0, F.col("targets")), -1))["shard"])
+            .select("link", "shard", "n", "to"),
+            "shard-wishes",
         )
         wanted = np.zeros((shards, shards), np.int64)
         for row in asked.where("to is not null").groupBy("shard", "to").agg(F.sum("n").alias("n")).collect():
             wanted[row["shard"], row["to"]] = row["n"]
         flow = quotas(wanted, room)
         if not flow.any():
-            break
+            if swaps:
+                return piles
+            swaps = True
+            continue
         movers = running_total(asked.where("to is not null"), "before", ["shard", "to"], ["link"], F.col("n"))
         quota = F.get(_constant(flow.ravel()), F.col("shard") * shards + F.col("to"))
         moved = movers.withColumn("go", F.greatest(F.lit(0), F.least("n", quota - F.col("before"))))
@@ -76,11 +87,10 @@ def propagate(piles: DataFrame, capacity: int, shards: int, rounds: int = ROUNDS
             .where("n > 0").groupBy("link", "shard").agg(F.sum("n").alias("n")),
             "shard-piles",
         )
-    return piles
 
 
 def shard_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS, rounds: int = ROUNDS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS
 ) -> DataFrame:
     """``(id, size, text_crc32, law, shard, slot, grown_shard)`` for every row of ``docs``.
 
@@ -99,7 +109,7 @@ def shard_documents(
     linked = running_total(rows.join(groups.select("link"), "link", "left_semi"), "at", [], ["link", "in_group"])
     piles = linked.groupBy("link", (F.col("at") % shards).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
     total = rows.count()
-    piles = propagate(materialise(piles, "shard-piles"), total // shards, shards, rounds)
+    piles = propagate(materialise(piles, "shard-piles"), total // shards, shards)
 
     # Deal the places of each pile out to the documents of its group.
     upto = Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
