@@ -28,6 +28,15 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_small_groups_of_vectors_give_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    random = np.random.default_rng(5)
+    rows = [(i, random.standard_normal(8 if i < 900 else 12 if i < 925 else 16).tolist()) for i in range(932)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") >= 890).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: 20 if i < 925 else 6 for i in range(890, 932)}
+
+
 def test_url_rules_and_learned_verdicts(spark):
     # Invented URLs; the labelled ones are blocked under de/ and allowed under fr/.
     urls = ["http://WWW.Example.org/es/1?x", "https://example.org/en/12", "http://a.example.org/xx", "http://notexample.com", "no scheme", None, "", "http://x.net/a#b"]

@@ -4,11 +4,11 @@ A tree is a sorted array of long hash strings, one bit for each side of a random
 hyperplane.  Vectors that share a long prefix with a query are likely to be near it.
 A search descends to the longest prefix that each tree has in common with the query,
 and then ascends in all trees at the same time, one bit after another, until the
-ranges below the shared prefixes hold enough candidates.  All candidates are scored
-exactly.
+ranges below the shared prefixes hold enough candidates, the query itself not counted.
+All candidates are scored exactly.
 
-The vectors are dealt into blocks of bounded size, each with a forest of its own, and
-the queries into blocks as well; every two blocks meet in one task.  The share of a
+The vectors of each length are dealt into blocks of bounded size, each with a forest of
+its own, and the queries into blocks as well; every two blocks meet in one task.  The share of a
 block that is looked at is the same at every size.  It is large by default, because
 vectors without any structure allow no less: with 64 independent dimensions, a recall
 of 0.9 needs about half of them.  Clustered vectors reach it with far smaller shares.
@@ -48,8 +48,12 @@ class Forest:
         place = 1 << np.arange(self.bits - 1, -1, -1, dtype=np.int64)
         return np.stack([((vectors - self.centre) @ planes > 0) @ place for planes in self.planes])
 
-    def search(self, queries: np.ndarray, least: int, k: int):
-        """Yield ``(query numbers, vector numbers, scores)``: at least the ``k`` best candidates of each tree."""
+    def search(self, queries: np.ndarray, least: np.ndarray, k: int):
+        """Yield ``(query numbers, vector numbers)``: at least the ``k`` best candidates of each tree.
+
+        The search for a query ends when the trees together hold its number of ``least``
+        candidates and one tree holds ``k`` different ones, or all vectors.
+        """
         hashes = self._hash(queries)
         low, high = np.zeros((2, *hashes.shape), np.int64)
         pending = np.ones(len(queries), bool)
@@ -59,7 +63,7 @@ class Forest:
                 prefix = hashes[tree, pending] >> rest << rest
                 low[tree, pending] = np.searchsorted(own, prefix)
                 high[tree, pending] = np.searchsorted(own, prefix + (1 << rest))
-            pending &= (high - low).sum(axis=0) < least
+            pending &= ((high - low).sum(axis=0) < least) | ((high - low).max(axis=0) < k)
             if not pending.any():
                 break
         for tree, order in enumerate(self.order):
@@ -105,13 +109,14 @@ def nearest(
         .withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1).drop("copy"),
         "neighbour-vectors",
     )
-    blocks = max(1, -(-indexed.count() // BLOCK_ROWS))
-    parts = max(1, -(-queries.count() // QUERY_ROWS))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     size = F.size("vector").alias("size")
-    left = indexed.select("id", "vector", size, dealt(blocks).alias("block"), every(parts).alias("part"))
-    right = queries.select("id", "vector", size, every(blocks).alias("block"), dealt(parts).alias("part"))
+    asked = queries.groupBy(size).agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("parts"))
+    held = indexed.groupBy(size).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    lengths = F.broadcast(materialise(held.join(asked, "size"), "neighbour-lengths"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    left = indexed.select("id", "vector", size).join(lengths, "size").select("id", "vector", "size", dealt("blocks").alias("block"), every("parts").alias("part"))
+    right = queries.select("id", "vector", size).join(lengths, "size").select("id", "vector", "size", every("blocks").alias("block"), dealt("parts").alias("part"))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "id", "score"]
@@ -119,7 +124,9 @@ def nearest(
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})
         ids, query_ids = block["id"].to_numpy(), asked["id"].to_numpy()
         points, queries = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (block, asked))
-        pairs = [a * len(ids) + b for a, b in Forest(points).search(queries, int(share * len(ids)) + 1, k + 1)]
+        # A query that is in the block finds itself once in each tree.
+        least = int(share * len(ids)) + 1 + TREES * np.isin(query_ids, ids)
+        pairs = [a * len(ids) + b for a, b in Forest(points).search(queries, least, k + 1)]
         query, found = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
         query, found = (x[query_ids[query] != ids[found]] for x in (query, found))
         scores = np.concatenate([
