@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -91,6 +92,13 @@ def test_items_in_documents_equal_a_plain_search(spark, odd_docs):
     assert decontamination.find_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_the_shortest_items_are_found_in_a_long_document():
+    # Invented items of five words each, one after another in one document.
+    items = [" ".join(f"w{i}x{j}" for j in range(5)) for i in range(2000)]
+    found = decontamination.ItemIndex(list(range(2000)), items, 0.8).search(pa.array([" and so on it goes ".join(items)]))
+    assert len(found) == 2000
+
+
 @pytest.mark.parametrize("copies", [1, 2, 300])
 def test_shards_are_even_and_keep_groups(spark, copies):
     docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), F.floor(F.col("id") / copies)).alias("text"))

@@ -30,7 +30,6 @@ from tradepanel.sources.tables import read_table
 WORDS = 5
 CONTAINMENT = 0.8
 HASHES = 48
-SMALLEST_CLASS = 8
 #: Text of the items that are held by the session and every task at a time.
 BLOCK_BYTES = 16 << 20
 
@@ -81,7 +80,7 @@ class ItemIndex:
         hashes, bounds = shingle_hashes(pa.array(lowered, pa.string()))
         sizes = np.diff(bounds)
         some = np.flatnonzero(sizes)
-        length = np.maximum(SMALLEST_CLASS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+        length = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
         self.classes = {}
         minima = np.stack([_minima(hashes, bounds[some], k) for k in range(HASHES)]) if len(some) else None
         for size in np.unique(length[some]).tolist():
