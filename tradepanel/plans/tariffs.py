@@ -153,7 +153,8 @@ def type_fields(lines: DataFrame) -> DataFrame:
     require_columns(lines, REQUIRED_FIELDS, "tariff lines")
     if "remarks" not in lines.columns:
         lines = lines.withColumn("remarks", F.lit(None).cast("string"))
-    known = set(PROVENANCE_COLUMNS) | set(REQUIRED_FIELDS) | {"remarks"}
+    provenance = [*PROVENANCE_COLUMNS, *[c for c in lines.columns if c == "line_no"]]
+    known = {*provenance, *REQUIRED_FIELDS, "remarks"}
     internal = [c for c in lines.columns if c.startswith("__")]
     extras = [c for c in lines.columns if c not in known and c not in internal]
     string_cols = {f.name for f in lines.schema.fields if f.dataType.simpleString() == "string"}
@@ -169,7 +170,7 @@ def type_fields(lines: DataFrame) -> DataFrame:
         return lenient_int(trim_whitespace(F.col(c))) if c in string_cols else F.col(c).cast("int")
 
     return lines.select(
-        *PROVENANCE_COLUMNS,
+        *provenance,
         text("nomen_code").alias("nomen_code"),
         integer("year").alias("year"),
         integer("reporter_iso_n").alias("reporter_iso_n"),
