@@ -8,20 +8,21 @@ ranges below the shared prefixes hold enough candidates, the query itself not co
 All candidates are scored exactly.
 
 The vectors of each length are dealt into blocks of bounded size, each with a forest of
-its own, and the queries into blocks as well; every two blocks meet in one task.  The share of a
-block that is looked at is the same at every size.  It is large by default, because
-vectors without any structure allow no less: with 64 independent dimensions, a recall
-of 0.9 needs about half of them.  Clustered vectors reach it with far smaller shares.
+its own that is built once; the queries stream through it.  The share of a block that is
+looked at is the same at every size.  It is large by default, because vectors without any
+structure allow no less: with 64 independent dimensions, a recall of 0.9 needs about half
+of them.  Clustered vectors reach it with far smaller shares.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradepanel.llm.storage import materialise, share_code
+from tradepanel.llm.storage import materialise
+from tradepanel.llm.vector_blocks import is_usable, matrix, search_blocks
 from tradepanel.sources.tables import read_table
 
 TREES = 24
@@ -29,7 +30,8 @@ BITS = 24
 #: Candidates (a vector counts once for each tree that finds it) per vector of the block.
 SHARE = 0.9
 BLOCK_ROWS = 50_000
-QUERY_ROWS = 5_000
+#: Queries searched together; their scores bound the memory.
+QUERY_ROWS = 2_000
 
 
 class Forest:
@@ -84,6 +86,37 @@ class Forest:
                     yield part[row], found[column]
 
 
+def _search(share: float, k: int):
+    """A search of a block for :func:`search_blocks`: the ``k`` nearest of each query."""
+
+    def build(block: pa.Table):
+        ids, points = block["id"].to_numpy(), matrix(block["vector"])
+        forest = Forest(points)
+
+        def search(asked: pa.RecordBatch) -> pa.RecordBatch:
+            parts = [few(asked.slice(start, QUERY_ROWS)) for start in range(0, len(asked), QUERY_ROWS)]
+            columns = [pa.array(np.concatenate(column)) for column in zip(*parts)]
+            return pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
+
+        def few(asked: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            query_ids, queries = asked.column("id").to_numpy(), matrix(asked.column("vector"))
+            # A query that is in the block finds itself once in each tree.
+            least = int(share * len(ids)) + 1 + TREES * np.isin(query_ids, ids)
+            pairs = [a * len(ids) + b for a, b in forest.search(queries, least, k + 1)]
+            query, found = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
+            query, found = (x[query_ids[query] != ids[found]] for x in (query, found))
+            steps = range(0, max(1, len(query)), 65536)
+            scores = np.concatenate([(queries[query[i : i + 65536]] * points[found[i : i + 65536]]).sum(axis=1) for i in steps])
+            order = np.lexsort((ids[found], -scores, query))
+            query, found, scores = query[order], found[order], scores[order]
+            keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+            return query_ids[query[keep]], ids[found[keep]], scores[keep]
+
+        return search
+
+    return build
+
+
 def nearest(
     vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", share: float = SHARE
 ) -> DataFrame:
@@ -93,54 +126,18 @@ def nearest(
     missing or infinite numbers.  A query is compared with vectors of its own length,
     never with itself; ties go to the smaller id.
     """
-    values = F.col("vector")
-    usable = (
-        values.isNotNull() & F.col("id").isNotNull()
-        & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists(values, lambda x: x != 0)
-    )
-    rows = vectors.where(F.coalesce(is_query, F.lit(False))).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    queries = rows.where(F.coalesce(usable, F.lit(False)))
+    values = F.col(vector_col)
+    usable = F.col(id_col).isNotNull() & is_usable(values) & F.coalesce(F.exists(values, lambda x: x != 0), F.lit(False))
+    named = (F.col(id_col).cast("long").alias("id"), values.alias("vector"))
+    queries = vectors.where(usable & F.coalesce(is_query, F.lit(False))).select(*named)
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest.
     first = Window.partitionBy("vector").orderBy("id")
     indexed = materialise(
-        vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-        .where(F.coalesce(usable, F.lit(False)))
+        vectors.where(usable).select(*named)
         .withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1).drop("copy"),
         "neighbour-vectors",
     )
-    size = F.size("vector").alias("size")
-    asked = queries.groupBy(size).agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("parts"))
-    held = indexed.groupBy(size).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    lengths = F.broadcast(materialise(held.join(asked, "size"), "neighbour-lengths"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    left = indexed.select("id", "vector", size).join(lengths, "size").select("id", "vector", "size", dealt("blocks").alias("block"), every("parts").alias("part"))
-    right = queries.select("id", "vector", size).join(lengths, "size").select("id", "vector", "size", every("blocks").alias("block"), dealt("parts").alias("part"))
-
-    def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "id", "score"]
-        if block.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})
-        ids, query_ids = block["id"].to_numpy(), asked["id"].to_numpy()
-        points, queries = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (block, asked))
-        # A query that is in the block finds itself once in each tree.
-        least = int(share * len(ids)) + 1 + TREES * np.isin(query_ids, ids)
-        pairs = [a * len(ids) + b for a, b in Forest(points).search(queries, least, k + 1)]
-        query, found = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
-        query, found = (x[query_ids[query] != ids[found]] for x in (query, found))
-        scores = np.concatenate([
-            (queries[query[i : i + 65536]] * points[found[i : i + 65536]]).sum(axis=1) for i in range(0, max(1, len(query)), 65536)
-        ])
-        order = np.lexsort((ids[found], -scores, query))
-        query, found, scores = query[order], found[order], scores[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        keep = rank < k
-        return pd.DataFrame(dict(zip(columns, (query_ids[query[keep]], ids[found[keep]], scores[keep]))))
-
-    share_code(vectors.sparkSession)
-    keys = ["size", "block", "part"]
-    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(search, "query_id long, id long, score double")
+    found = search_blocks(indexed, queries, _search(share, k), "query_id long, id long, score double", BLOCK_ROWS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
