@@ -74,6 +74,32 @@ def run_hashes(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return mix(sums * powers(pow(BASE, -1, 1 << 64), len(symbols))[starts])
 
 
+_coefficients = np.empty(0, np.uint64)
+
+
+def run_keys(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Like :func:`run_hashes`, for keys that stand for the runs themselves in this process.
+
+    Each place in a run has a random coefficient of its own, drawn when the process
+    starts.  Two different runs then share a key with a probability of at most 2**-43,
+    however they were made, while powers of one base fail for some long, regular runs.
+    """
+    global _coefficients
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    symbols, starts = symbols[starts[0] :], starts - starts[0]
+    sizes = np.diff(np.append(starts, len(symbols)))
+    known, longest = _coefficients, int(sizes.max())
+    if len(known) < longest:
+        more = np.random.default_rng().integers(0, 1 << 64, longest, np.uint64)
+        known = np.concatenate([known, more])
+        if len(known) <= 1 << 22:
+            _coefficients = known
+    place = np.arange(len(symbols)) - np.repeat(starts, sizes)
+    with np.errstate(over="ignore"):
+        return mix(np.add.reduceat(symbols * known[place], starts))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of each 64-bit value over all its bits."""
     with np.errstate(over="ignore"):

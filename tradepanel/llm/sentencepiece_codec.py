@@ -22,11 +22,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradepanel.llm.batches import BASE, by_bytes, mix, powers, run_hashes, text_list
+from tradepanel.llm.batches import BASE, by_bytes, mix, powers, run_hashes, run_keys, text_list
 from tradepanel.llm.merges import MergeRules
 from tradepanel.llm.storage import map_batches
 from tradepanel.sources.tables import read_table
@@ -95,8 +96,9 @@ class Codec:
         self.word_keys = np.zeros(self.WORD_SLOTS, np.uint64)
         self.word_at = np.zeros((self.WORD_SLOTS, 2), np.int64)
         self.pool, self.filled = np.empty(2 * self.POOL, np.int32), 0
-        self.out = {i: s.replace(SPACE, " ").encode() for i, s in model["text"].items()}
-        self.out |= {i: bytes([b]) for b, i in enumerate(model["bytes"])}
+        out = {i: s.replace(SPACE, " ").encode() for i, s in model["text"].items()}
+        out |= {i: bytes([b]) for b, i in enumerate(model["bytes"])}
+        self.out = pa.array([out.get(i, b"") for i in range(max(out) + 1)], pa.binary())
 
     @staticmethod
     def _bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -191,7 +193,7 @@ class Codec:
         """Where in the pool the tokens of each stretch start, and how many there are."""
         if self.filled > self.POOL:
             self.word_keys[:], self.filled = 0, 0
-        hashes = run_hashes(points, starts)
+        hashes = run_keys(points, starts)
         slots = (hashes & np.uint64(self.WORD_SLOTS - 1)).astype(np.int64)
         at = self.word_at[slots]
         new = np.flatnonzero(self.word_keys[slots] != hashes)
@@ -256,9 +258,16 @@ class Codec:
                     at, size = at + 1, size - length
         return ids[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of one encoding; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.out.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD."""
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        bounds = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self.out.take(lists.flatten())), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)  # without the space that opens each encoding
 
 
 @lru_cache(maxsize=1)
@@ -288,13 +297,16 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "
     return map_batches(docs.select(*rest, text_col), run, schema)
 
 
-def decode(tokens: DataFrame, model: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
+def decode(
+    tokens: DataFrame, model: str, ids_col: str = "token_ids", text_col: str = "text", keep_ids: bool = False
+) -> DataFrame:
     """The inverse of :func:`encode`; a missing list of ids becomes an empty text.
 
-    U+2581, by which the model writes a space, comes back as a space.
+    U+2581, by which the model writes a space, comes back as a space.  The ids go unless
+    ``keep_ids`` is set.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(read_pieces(model))
-    rest = [c for c in tokens.columns if c not in (text_col, ids_col)]
+    rest = [c for c in tokens.columns if c != text_col and (keep_ids or c != ids_col)]
     schema = T.StructType([*(tokens.schema[c] for c in rest), T.StructField(text_col, T.StringType())])
 
     def run(batches):
@@ -302,14 +314,18 @@ def decode(tokens: DataFrame, model: str, ids_col: str = "token_ids", text_col:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [codec.decode(ids or []) for ids in part.column(ids_col).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), pa.array(texts, pa.string())], schema.names)
+                texts = codec.decode(part.column(ids_col))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), texts], schema.names)
 
-    return map_batches(tokens.select(*rest, ids_col), run, schema)
+    return map_batches(tokens.select(*dict.fromkeys([*rest, ids_col])), run, schema)
 
 
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens)`` of ``documents`` by the model in ``TOKENIZER_DIR``."""
+    """``(doc_id, token_ids, n_tokens, text)`` of ``documents`` by the model in ``TOKENIZER_DIR``.
+
+    The text is decoded from the ids.
+    """
     documents = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
-    encoded = encode(documents.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.withColumn("n_tokens", F.size("token_ids"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode(documents.select("doc_id", "text"), model).withColumn("n_tokens", F.size("token_ids"))
+    return decode(encoded, model, keep_ids=True)

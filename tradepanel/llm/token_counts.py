@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradepanel.llm.batches import by_bytes, run_hashes, text_list
+from tradepanel.llm.batches import by_bytes, run_keys, text_list
 from tradepanel.llm.merges import MergeRules
 from tradepanel.llm.storage import map_batches
 from tradepanel.sources.tables import read_table
@@ -212,7 +212,7 @@ class Counter:
         starts = np.flatnonzero(word_starts(points, ends, self.classes))
         symbols = points + np.uint32(1)
         symbols[ends] = 0
-        found = run_hashes(symbols, starts)
+        found = run_keys(symbols, starts)
         real = symbols[starts] != 0
         counts = np.zeros(len(starts), np.int64)
         counts[real] = self._look_up(found[real], starts[real], np.append(starts, len(points))[1:][real], joined)
