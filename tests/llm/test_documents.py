@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -81,17 +83,52 @@ def test_lines_are_judged_by_their_site(spark, odd_docs):
     assert sorted(str(r.text) for r in rows) == sorted(str(r.text) for r in odd_docs.collect())
 
 
-def test_items_in_documents_equal_a_plain_search(spark, odd_docs):
+def test_an_item_deep_inside_a_long_document_is_found(spark, odd_docs):
     # Invented item: five-word shingles of a passage that sits deep inside a long document.
     passage = " ".join(f"token{i * i}" for i in range(30))
     docs = [(1, "filler " * 5000 + passage.upper() + "! " + "more " * 5000), (2, "token0 token1 token4 token9"), (3, None), (4, passage)]
     items = spark.createDataFrame([(7, passage), (8, "too short"), (9, None), (7, passage)], "item_id long, text string")
     found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 7, 1.0)] * 2 + [(4, 7, 1.0)] * 2
+    short = spark.createDataFrame([(5, "Token9? TOKEN16"), (6, "token16 token9"), (7, "!")], "item_id long, text string")
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), short).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 5), (4, 5)]
+    assert decontamination.without_items(odd_docs, short).count() == odd_docs.count()
     assert decontamination.without_items(odd_docs, items).count() == odd_docs.count()
     assert decontamination.find_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_items_in_documents_equal_a_plain_search():
+    # Invented texts of few different words, in lower and upper case; some items are cut from them.
+    pick = random.Random(4)
+    words = ["sea", "Ähre", "ΟΔΟΣ", "οδος", "İstanbul", "ışık", "STRASSE", "río", "x1", "tide"]
+    texts = [" ".join(pick.choice(words) for _ in range(pick.randrange(60))) for _ in range(60)]
+    items = [" ".join(pick.choice(words) for _ in range(pick.randrange(1, 4))) for _ in range(20)]
+    for text in texts[:40]:
+        cut = text.split()[pick.randrange(20) :][: pick.randrange(1, 30)]
+        items.append(" ".join(cut).upper() if pick.random() < 0.5 else " ".join(cut))
+
+    def plain(text, n):
+        tokens = pc.utf8_lower(text).as_py().replace("ς", "σ").split()
+        return {tuple(tokens[i : i + n]) for i in range(len(tokens) - n + 1)}
+
+    expected = set()
+    for j, item in enumerate(items):
+        own = plain(item, min(5, len(item.split()))) if item.strip() else set()
+        for i, text in enumerate(texts):
+            if own and len(own & plain(text, len(next(iter(own))))) >= 0.8 * len(own):
+                expected.add((i, j))
+    found = decontamination.ItemIndex(list(range(len(items))), items, 0.8).search(pa.array(texts))
+    assert {(i, j) for i, j, _ in found} == expected and len(found) == len(expected) > 40
+
+
+def test_capitals_of_any_language_are_found():
+    greek, turkish = "ο δρόμος προς τους μύλους είναι μακρύς", "bu yıl istanbul ışıkları çok güzel"
+    index = decontamination.ItemIndex([1, 2], [greek.upper(), "BU YIL İSTANBUL IŞIKLARI ÇOK GÜZEL"], 0.8)
+    found = index.search(pa.array([f"so {greek.upper()} there", "well, BU YIL İSTANBUL IŞIKLARI ÇOK GÜZEL!"]))
+    assert [(row, item) for row, item, _ in found] == [(0, 0), (1, 1)]
+
+
 def test_the_shortest_items_are_found_in_a_long_document():
     # Invented items of five words each, one after another in one document.
     items = [" ".join(f"w{i}x{j}" for j in range(5)) for i in range(2000)]

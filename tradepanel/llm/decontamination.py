@@ -8,7 +8,8 @@ similarity with that window has a known lower bound (0.19 at a containment of 0.
 whatever the length of the document.  A window that shares the minimum of
 any of the hash functions with an item is a candidate: with 48 functions one
 pair in 25,000 at that lowest bound is missed, and far fewer above it.  Candidates
-are then verified by their exact shingle containment in the whole document.
+are then verified by their exact shingle containment in the whole document.  Items of
+fewer words than a shingle are looked up whole.
 
 The items are a stated query set.  They are sent to the tasks in blocks of bounded
 size, and each block reads the documents once: no shuffle, no pairs of documents.
@@ -39,15 +40,20 @@ TO_SPACE = bytes(0x20 if b in SEPARATORS else b for b in range(256))
 SYMBOL = np.array([0 if b in SEPARATORS else b + 1 for b in range(256)], np.uint16)
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, a missing one empty, and with one form of the Greek sigma."""
+    return pc.replace_substring(pc.utf8_lower(pc.fill_null(texts, "")), "\u03c2", "\u03c3")
+
+
 def shingles(text: str, words: int = WORDS) -> set[tuple[bytes, ...]]:
-    """The word shingles of a lower-cased text."""
+    """The word shingles of a folded text."""
     found = text.encode().translate(TO_SPACE).split()
     return set(zip(*(found[i:] for i in range(words))))
 
 
-def shingle_hashes(lowered: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of the texts in a row, and where each text's start (one more entry)."""
-    data, bounds = text_bytes(lowered)
+def shingle_hashes(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the folded texts in a row, and where each text's start (one more entry)."""
+    data, bounds = text_bytes(texts)
     symbols = SYMBOL[data]
     inside = symbols != 0
     starts = np.flatnonzero(inside & np.append(True, ~inside[:-1]))
@@ -72,12 +78,21 @@ def _minima(hashes: np.ndarray, starts: np.ndarray, function: int) -> np.ndarray
 class ItemIndex:
     """MinHash values of a block of items, by size class."""
 
-    def __init__(self, ids: list, texts: list[str], containment: float):
+    def __init__(self, ids: list, texts: list[str], containment: float, least_words: int = 1):
         self.containment = containment
-        lowered = [text.lower() for text in texts]
-        self.shingles = [shingles(text) for text in lowered]
+        plain = folded(pa.array(texts, pa.string()))
+        words = [len(text.encode().translate(TO_SPACE).split()) for text in plain.to_pylist()]
+        self.words = [min(n, WORDS) for n in words]
+        self.shingles = [shingles(text, n) if n else set() for text, n in zip(plain.to_pylist(), self.words)]
         self.ids = ids
-        hashes, bounds = shingle_hashes(pa.array(lowered, pa.string()))
+        # Items shorter than a shingle: the hash of all their words, by their number of words.
+        self.short = {}
+        for n in set(range(least_words, WORDS)) & set(self.words):
+            members = np.flatnonzero(np.array(self.words) == n)
+            values, _ = shingle_hashes(plain.take(pa.array(members)), n)
+            order = np.argsort(values)
+            self.short[n] = values[order], members[order]
+        hashes, bounds = shingle_hashes(plain)
         sizes = np.diff(bounds)
         some = np.flatnonzero(sizes)
         length = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
@@ -115,32 +130,43 @@ class ItemIndex:
                 pairs.append(np.repeat(document[maybe], width) * len(self.ids) + items[at])
         return np.unique(np.concatenate(pairs))
 
+    def short_candidates(self, texts: pa.Array) -> np.ndarray:
+        """Distinct ``(document, item)`` numbers for the items shorter than a shingle."""
+        pairs = [np.empty(0, np.int64)]
+        for n, (values, items) in self.short.items():
+            hashes, bounds = shingle_hashes(texts, n)
+            low = np.searchsorted(values, hashes)
+            width = np.searchsorted(values, hashes, side="right") - low
+            at = np.repeat(low - np.cumsum(width) + width, width) + np.arange(width.sum())
+            document = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            pairs.append(np.repeat(document, width) * len(self.ids) + items[at])
+        return np.unique(np.concatenate(pairs))
+
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """``(row, item, containment)`` for every item that a text holds."""
-        lowered = pc.utf8_lower(pc.fill_null(texts, ""))
-        hashes, bounds = shingle_hashes(lowered)
-        if not len(hashes):
-            return []
-        found, row, own = [], -1, set()
-        for pair in self.candidates(hashes, bounds).tolist():
+        plain = folded(texts)
+        found, row, own = [], -1, {}
+        for pair in np.union1d(self.candidates(*shingle_hashes(plain)), self.short_candidates(plain)).tolist():
             if pair // len(self.ids) != row:
-                row = pair // len(self.ids)
-                own = shingles(lowered[row].as_py())
+                row, own = pair // len(self.ids), {}
             item = pair % len(self.ids)
-            share = len(self.shingles[item] & own) / len(self.shingles[item])
+            words = self.words[item]
+            if words not in own:
+                own[words] = shingles(plain[row].as_py(), words)
+            share = len(self.shingles[item] & own[words]) / len(self.shingles[item])
             if share >= self.containment:
                 found.append((row, item, share))
         return found
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str, containment: float):
+def _item_blocks(items: DataFrame, id_col: str, text_col: str, containment: float, least_words: int):
     """An index for each block of items, shared with the tasks."""
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == block).collect()
-        index = ItemIndex([row["id"] for row in part], [row["text"] for row in part], containment)
+        index = ItemIndex([row["id"] for row in part], [row["text"] for row in part], containment, least_words)
         yield items.sparkSession.sparkContext.broadcast(vars(index))
 
 
@@ -158,8 +184,9 @@ def find_items(
     """``(id, item, containment)`` for each item of which a document holds at least that share.
 
     Texts are compared in lower case and without punctuation, in shingles of five
-    words.  Missing texts hold nothing, and items of fewer than five words name no
-    passage, so they are never found.  Repeated documents or items each give rows.
+    words.  An item of fewer words is found where its words stand in a row.  Missing texts
+    hold nothing, and items without words are never found.  Repeated documents or items
+    each give rows.
     """
     schema = T.StructType(
         [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField(item_col, items.schema[item_col].dataType)]
@@ -167,7 +194,7 @@ def find_items(
     )
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     result = docs.sparkSession.createDataFrame([], schema)
-    for shared in _item_blocks(items, item_col, text_col, containment):
+    for shared in _item_blocks(items, item_col, text_col, containment, 1):
 
         def run(batches, shared=shared):
             index = _opened(shared)
@@ -184,8 +211,11 @@ def find_items(
 def without_items(
     docs: DataFrame, items: DataFrame, item_col: str = "item_id", text_col: str = "text", containment: float = CONTAINMENT
 ) -> DataFrame:
-    """The rows of ``docs`` that hold none of the items, with all their columns."""
-    for shared in _item_blocks(items, item_col, text_col, containment):
+    """The rows of ``docs`` that hold none of the items, with all their columns.
+
+    Items of fewer than five words stand in many clean texts and remove nothing.
+    """
+    for shared in _item_blocks(items, item_col, text_col, containment, WORDS):
 
         def run(batches, shared=shared):
             index = _opened(shared)
