@@ -4,6 +4,9 @@ Each stage is a function ``(spark, docs, tables_dir)`` that returns the document
 keeps, with their columns; the last one returns token ids instead of texts.
 ``run`` applies them in order and writes each result as Parquet to the shared folder,
 so a restarted or interrupted job loses one stage at most.
+
+Columns that the documents have besides their own pass through all stages.  A new column
+whose name is taken gets an underscore at its end.
 """
 
 from __future__ import annotations
@@ -14,20 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.llm import decontamination, line_dedup, quality, sentencepiece_codec, simhash
-from tradepanel.llm.storage import materialise
+from tradepanel.llm.storage import materialise, unused_name
 from tradepanel.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, learned from ``labels``, takes for junk."""
     labels = read_table(spark, tables_dir, "labels", ("doc_id", "quality")).where(~quality.is_held_out())
-    scored = quality.score(docs, quality.train(docs, labels), score_col="_score")
-    return scored.where(F.col("_score") >= quality.THRESHOLD).drop("_score")
+    score = unused_name(docs, "score")
+    scored = quality.score(docs, quality.train(docs, labels), score_col=score)
+    return scored.where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that a source repeats on many of its documents out of the texts."""
-    cut = line_dedup.drop_boilerplate(docs).drop("dropped_lines")
+    dropped = unused_name(docs, "dropped_lines")
+    cut = line_dedup.drop_boilerplate(docs, dropped_col=dropped).drop(dropped)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -44,7 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace the texts by token ids of the SentencePiece model in ``TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.encode(docs, model).withColumn("n_tokens", F.size("token_ids"))
+    ids = unused_name(docs, "token_ids")
+    encoded = sentencepiece_codec.encode(docs, model, ids_col=ids)
+    return encoded.withColumn(unused_name(docs, "n_tokens"), F.size(ids))
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,29 @@ def test_large_shards_are_cut_into_trees_without_losing_links(spark):
     assert set(groups.tolist()) == {0}
 
 
+def test_every_choice_of_blocks_finds_the_same_links(spark):
+    # Random values and others up to three bits away from them.
+    pick = random.Random(2)
+    values = [pick.getrandbits(64) for _ in range(300)]
+    values += [x ^ sum(1 << bit for bit in pick.sample(range(64), pick.randrange(1, 4))) for x in values[:150]]
+    for kept in (1, 3):
+        masks = [mask % (1 << 64) for mask in simhash.shared_bits(3, kept)]
+        assert all(any(not (a ^ b) & mask for mask in masks) for a, b in zip(values, values[300:]))
+    assert len(simhash.shared_bits(3, 3)) == 20
+    points = spark.createDataFrame([(x - (x >> 63 << 64),) for x in set(values)], "fingerprint long")
+    crowded = {frozenset(r) for r in simhash.link_fingerprints(points, 3, kept=3).collect()}
+    assert crowded == {frozenset(r) for r in simhash.link_fingerprints(points, 3).collect()} and len(crowded) == 150
+
+
 def test_simhash_odd_rows(spark, odd_docs):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
     assert {r.component_id for r in rows if r.doc_id in (0, 1, 2)} == {0}
     assert {r.component_id for r in rows if r.doc_id in (3, 4, None)} == {3}
-    kept = {r.doc_id for r in simhash.without_near_duplicates(odd_docs).collect()}
-    assert 4 not in kept and {0, 3, 7, 8, None} <= kept
+    kept = [r.doc_id for r in simhash.without_near_duplicates(odd_docs).collect()]
+    assert sorted(kept) == [0, 3, 5, 6, 7, 8]
+    clash = odd_docs.where("doc_id = 3").union(odd_docs.where("doc_id = 8").withColumn("doc_id", F.lit(3).cast("long")))
+    assert simhash.without_near_duplicates(clash).count() == 2
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
@@ -81,6 +98,25 @@ def test_lines_are_judged_by_their_site(spark, odd_docs):
     assert texts[3] == "page 3" and texts[99] == "page 0" and texts[20] == "text 0\nmenu"
     rows = line_dedup.drop_boilerplate(odd_docs).collect()
     assert sorted(str(r.text) for r in rows) == sorted(str(r.text) for r in odd_docs.collect())
+    named = docs.selectExpr("*", "1 as _site", "2 as _kept", "3 as site", "4 as kept", "5 as drop")
+    assert {tuple(r)[3:] for r in line_dedup.drop_boilerplate(named, max_ratio=0.5).collect()} == {(1, 2, 3, 4, 5, 1), (1, 2, 3, 4, 5, 0)}
+    assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_line_dedup_equals_a_plain_version(spark, small_tables):
+    docs = read_table(spark, small_tables, "documents", ("doc_id",))
+    pages = [(r.doc_id, r.source or "", r.text) for r in docs.collect()]
+    on, total = Counter(), Counter()
+    for source, text in {(source, text) for _, source, text in pages if text is not None}:
+        total[source] += 1
+        on.update((source, line) for line in {line.strip(" ") for line in text.split("\n")} - {""})
+    repeated = {key for key, n in on.items() if n >= 2 and n > 0.1 * total[key[0]]}
+    expected = {
+        i: text and "\n".join(line for line in text.split("\n") if (source, line.strip(" ")) not in repeated)
+        for i, source, text in pages
+    }
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, max_ratio=0.1, min_pages=2).collect()}
+    assert found == expected and found != {i: text for i, _, text in pages}
 
 
 def test_an_item_deep_inside_a_long_document_is_found(spark, odd_docs):

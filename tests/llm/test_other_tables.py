@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import os
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tradepanel.llm import neighbours, quotation, url_filter
+from tradepanel.sources.tables import read_table
 
 
 def test_neighbours_recall_ties_and_odd_vectors(spark):
@@ -103,3 +108,25 @@ def test_a_passage_of_many_messages_is_searched_in_ranges(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert found == {at: (at - 6) // 900 * 900 + 5 if at > 5 else None for at in range(4000)}
+
+
+def test_url_features_equal_plain_ones(spark):
+    urls = ["https://a-b.example.com/en/17/?x=1&y=2#t", "", "http://ü.org//é/", "aaaa", "http://x.net/7?a?b=1"]
+    rows = url_filter.describe_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    for row in rows:
+        url = urls[row["id"]]
+        entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
+        digits = sum(c in "0123456789" for c in url) / max(1, len(url))
+        assert (row["length"], round(row["entropy"], 9), row["digits"]) == (len(url), round(entropy, 9), digits)
+    found = {r["id"]: (r["depth"], r["parameters"], r["hyphens"], r["labels"], r["first_digit"], r["suffix"], r["segment"]) for r in rows}
+    assert found[0] == (2, 2, 1, 3, 1, "com", "en") and found[4] == (1, 1, 0, 2, 7, "net", "7")
+
+
+def test_blocked_urls_are_found_without_their_rules(spark, data_root):
+    pages = read_table(spark, os.path.join(data_root, "sf0.1"), "pages", ("url",))
+    hidden = F.pmod(F.xxhash64(F.lit(3), "hash"), F.lit(5)) == 0
+    rows = url_filter.describe_urls(pages).withColumn("truth", F.col("label")).withColumn("label", F.when(~hidden, F.col("label")))
+    judged = url_filter.learn_verdicts(rows).where(hidden & F.col("truth").isNotNull()).groupBy("truth", "judged").count().collect()
+    count = {(r["truth"], r["judged"]): r["count"] for r in judged}
+    blocked, allowed = (count.get((t, "block"), 0) + count.get((t, "allow"), 0) for t in (1, 0))
+    assert blocked > 20 and count[1, "block"] >= 0.9 * blocked and count[0, "allow"] >= 0.95 * allowed

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm.storage import materialise
+from tradepanel.llm.storage import materialise, unused_name
 from tradepanel.sources.tables import read_table
 
 #: Share of a site's pages from which on a line counts as boilerplate.
@@ -63,29 +63,26 @@ def boilerplate(
 
 def drop_boilerplate(
     docs: DataFrame, site_col: str = "source", text_col: str = "text",
-    max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
+    max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, dropped_col: str = "dropped_lines",
 ) -> DataFrame:
-    """``docs`` with boilerplate lines cut out of the text, and ``dropped_lines``, their number.
+    """``docs`` with boilerplate lines cut out of the text, and ``dropped_col``, their number.
 
     Every row stays, also one of which no line is left.  Blank lines stay where they
     are.  Missing texts stay missing with no dropped lines; rows without a site form a
-    site of their own.  An existing column ``dropped_lines`` is replaced.
+    site of their own.  An existing column ``dropped_col`` is replaced.
     """
     found = boilerplate(docs, site_col, text_col, max_ratio, min_pages)
-    per_site = materialise(
-        found.groupBy(F.col("site").alias("_site")).agg(F.collect_set("line").alias("_drop")), "site-boilerplate"
-    )
+    site, drop, kept = (unused_name(docs, name) for name in ("site", "drop", "kept"))
+    per_site = materialise(found.groupBy(F.col("site").alias(site)).agg(F.collect_set("line").alias(drop)), "site-boilerplate")
     lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_drop", line_key(line)))
-    joined = docs.join(per_site, F.coalesce(docs[site_col].cast("string"), F.lit("")) == F.col("_site"), "left")
-    cut = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
+    joined = docs.join(per_site, F.coalesce(docs[site_col].cast("string"), F.lit("")) == F.col(site), "left")
+    left = F.filter(lines, lambda line: ~F.array_contains(drop, line_key(line)))
+    cut = joined.withColumn(kept, F.when(F.col(drop).isNotNull(), left))
+    dropped = F.size(lines) - F.when(F.col(kept).isNotNull(), F.size(kept))
+    texts = {text_col: F.coalesce(F.array_join(kept, "\n"), F.col(text_col))}
     return cut.select(
-        *[
-            F.coalesce(F.array_join("_kept", "\n"), F.col(text_col)).alias(c) if c == text_col else F.col(c)
-            for c in docs.columns
-            if c != "dropped_lines"
-        ],
-        F.coalesce(F.size(lines) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)).alias("dropped_lines"),
+        *[texts.get(c, F.col(c)).alias(c) for c in docs.columns if c != dropped_col],
+        F.coalesce(dropped, F.lit(0)).alias(dropped_col),
     )
 
 

@@ -1,9 +1,11 @@
 """SimHash near-duplicate groups, found with BK-trees.
 
 A fingerprint of 64 bits sums up the word shingles of a text; near copies differ in
-few bits.  Two fingerprints within the radius agree in at least one of
-``radius + 1`` equal blocks of bits, so each fingerprint joins one shard per block,
-keyed by the block's value.  Each shard is searched through a BK-tree: a tree over
+few bits.  If the bits are cut into more blocks than the radius, two fingerprints within
+it agree in all blocks but ``radius``, so each fingerprint joins one shard for every choice
+of the blocks that stay, keyed by their values.  One block stays as a rule; when that would
+fill the shards, as many stay as the radius, which gives more shards that are far smaller.
+Each shard is searched through a BK-tree: a tree over
 a metric in which the children of a node are keyed by their integer distance to it,
 so that a search follows only the edges within the radius of its own distance.
 
@@ -15,6 +17,8 @@ what it found, not all pairs.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepanel.llm.batches import by_bytes, text_list
-from tradepanel.llm.storage import map_batches, materialise
+from tradepanel.llm.storage import map_batches, materialise, unused_name
 from tradepanel.operators.graph import connected_components
 from tradepanel.sources.tables import read_table
 
@@ -172,16 +176,24 @@ def _search_shards(radius: int):
     return run
 
 
-def link_fingerprints(points: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+def shared_bits(radius: int, kept: int) -> list[int]:
+    """Masks of ``kept`` of ``radius + kept`` blocks of bits; values within the radius agree under one."""
+    cuts = [64 * i // (radius + kept) for i in range(radius + kept + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    masks = [sum(chosen) for chosen in combinations(blocks, kept)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
+def link_fingerprints(points: DataFrame, radius: int, tree_size: int = TREE_SIZE, kept: int | None = None) -> DataFrame:
     """Links ``(src, dst)`` that connect all distinct ``fingerprint`` values within ``radius`` bits.
 
-    The links span the groups; they are not all pairs.
+    The links span the groups; they are not all pairs.  ``kept`` blocks of bits make up the
+    key of a shard: one, unless the average shard would then hold over ``tree_size`` members.
     """
-    bits = 64 // (radius + 1)
-    blocks = [
-        F.shiftrightunsigned("fingerprint", bits * i).bitwiseAND((1 << bits) - 1) * F.lit(radius + 1) + F.lit(i)
-        for i in range(radius + 1)
-    ]
+    if kept is None:
+        kept = radius if points.count() > tree_size << 64 // (radius + 1) else 1
+    masks = shared_bits(radius, kept)
+    blocks = [F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(mask)), F.lit(i)) for i, mask in enumerate(masks)]
     members = points.select("fingerprint", F.explode(F.array(*blocks)).alias("block"))
     # A large shard is cut into parts of the tree size, and every two parts meet
     # in one tree.  Shards of one part, nearly all, stay as they are.
@@ -203,6 +215,25 @@ def link_fingerprints(points: DataFrame, radius: int, tree_size: int = TREE_SIZE
     )
 
 
+def mark(docs: DataFrame, keep: list[str], name: str, text_col: str = "text", words: int = 3) -> DataFrame:
+    """The columns ``keep`` and the fingerprint of each text as ``name``; a missing text is an empty one."""
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(name, T.LongType())])
+
+    def run(batches):
+        for batch in by_bytes(batches, text_col):
+            found = fingerprints(text_list(batch.column(text_col)), words).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(found)], schema.names)
+
+    return map_batches(docs, run, schema)
+
+
+def group_fingerprints(points: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, component)`` for distinct fingerprints; equal where links of ``max_bits`` lead."""
+    groups = connected_components(link_fingerprints(points, max_bits))
+    joined = points.join(groups, F.col("fingerprint") == F.col("vertex"), "left")
+    return joined.select(*points.columns, F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -213,40 +244,37 @@ def near_duplicates(
     empty one, and texts without words share the fingerprint zero.  A missing id
     is never a ``component_id``, but its text still links others.
     """
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())])
-
-    def run(batches):
-        for batch in by_bytes(batches, "text"):
-            found = fingerprints(text_list(batch.column("text")), words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found)], schema.names)
-
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = materialise(map_batches(rows, run, schema), "simhash-fingerprints")
-    points = materialise(
-        marked.groupBy("fingerprint").agg(F.min(id_col).alias("least_id")), "simhash-points"
-    )
-    groups = connected_components(link_fingerprints(points, max_bits))
-    joined = points.join(groups, F.col("fingerprint") == F.col("vertex"), "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    joined = materialise(joined, "simhash-groups")
+    marked = materialise(mark(rows, ["id"], "fingerprint", words=words), "simhash-fingerprints")
+    points = materialise(marked.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "simhash-points")
+    joined = materialise(group_fingerprints(points, max_bits), "simhash-groups")
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
     group_of = joined.join(least, "component").select("fingerprint", "component_id")
     return marked.join(group_of, "fingerprint").select(
-        id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id stay, and rows that share an id count as one document.
+    Rows are told apart by their place, not by their id: of repeated rows one stays, and a
+    row that shares its id with a removed one is not touched.  A row without an id stays
+    only if its group has no row with one.
     """
-    groups = near_duplicates(docs, id_col, text_col, words, max_bits)
-    removed = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(materialise(removed, "simhash-removed"), id_col, "left_anti").select(docs.columns)
+    mark_col, row_col = unused_name(docs, "fingerprint"), unused_name(docs, "row")
+    marked = materialise(
+        mark(docs, docs.columns, mark_col, text_col, words).withColumn(row_col, F.monotonically_increasing_id()), "simhash-marked"
+    )
+    rows = marked.select(F.col(mark_col).alias("fingerprint"), F.struct(F.col(id_col).isNull(), id_col, row_col).alias("row"))
+    points = rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    joined = materialise(group_fingerprints(materialise(points, "simhash-points"), max_bits), "simhash-groups")
+    best = joined.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("all"))
+    copied = joined.join(best.where(F.col("all") > 1), "component").select("fingerprint", "stays")
+    removed = rows.join(copied, "fingerprint").where(F.col("row") != F.col("stays")).select(F.col("row")[row_col].alias(row_col))
+    return marked.join(materialise(removed, "simhash-removed"), row_col, "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

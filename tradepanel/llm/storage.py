@@ -46,6 +46,14 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def running_total(
     df: DataFrame, name: str, within: list[str], order: list[str], weight: Column | None = None, buckets: int = 512
 ) -> DataFrame:

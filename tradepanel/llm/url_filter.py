@@ -2,22 +2,23 @@
 
 Rules name a host and the start of a path; the longest one that fits decides.  URLs
 that a rule decides are also the labelled examples for all the others: gradient-boosted
-trees learn from lexical features of those URLs what a blocked one looks like.
+trees learn what a blocked one looks like.  They see lexical features of the URL and how
+often labelled URLs of the same suffix, of the same first path segment and of both are
+blocked.  The URLs are dealt into folds by their text, and what a labelled URL is told
+comes from the other folds, so that no statistic holds its own label.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
-import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm.storage import materialise, share_code
+from tradepanel.llm.storage import materialise
 from tradepanel.sources.tables import read_table
 
 #: Verdict, host and start of the path.
@@ -30,11 +31,11 @@ RULES = (
 )
 #: Most labelled URLs that the trees are fitted on, chosen by a hash of the URL.
 SAMPLE = 50_000
-#: Labelled URLs that a suffix counts as having besides its own, with the overall share blocked.
-PRIOR = 20
-
-LEXICAL = "length double, depth double, digits double, entropy double, parameters double, hyphens double, labels double"
-FEATURES = [part.split()[0] for part in LEXICAL.split(", ")] + ["suffix_blocked", "suffix_share"]
+#: Labelled URLs that a group counts as having besides its own, with the overall share blocked.
+PRIOR = 5
+FOLDS = 5
+#: What groups of URLs have in common, for each statistic.
+GROUPS = {"suffix_blocked": ["suffix"], "segment_blocked": ["segment"], "both_blocked": ["suffix", "segment"]}
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -56,60 +57,92 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
 
 
-def lexical_features(url: str) -> tuple[float, ...]:
-    """Length, path depth, share of digits, entropy of the characters, parameters, hyphens and host labels."""
-    size = len(url)
-    address, _, query = url.partition("?")
-    host, _, path = address.partition("://")[2].partition("/")
-    entropy = -sum(n / size * math.log2(n / size) for n in Counter(url).values())
-    parameters = query.count("=") if query else 0
-    return (
-        float(size), float(path.rstrip("/").count("/") + bool(path)), sum(c.isdigit() for c in url) / max(size, 1),
-        entropy, float(parameters), float(host.count("-")), float(host.count(".") + 1),
+def entropy(text: Column) -> Column:
+    """Bits per character by how often each character of the text occurs."""
+    size = F.length(text)
+    shares = F.transform(
+        F.array_distinct(F.filter(F.split(text, ""), lambda c: c != "")),
+        lambda c: (size - F.length(F.replace(text, c, F.lit("")))) / size,
+    )
+    return F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
+
+
+def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
+    """Numbers that describe the characters of a URL."""
+    size, query = F.length(url), F.coalesce(F.regexp_extract(url, r"(?s)\?([^#]*)", 1), F.lit(""))
+    count = lambda text, characters: F.length(text) - F.length(F.translate(text, characters, ""))
+    first_digit = F.regexp_extract(path, r"[0-9]", 0)
+    return {
+        "length": size,
+        "depth": count(F.rtrim(path, F.lit("/")), "/"),
+        "digits": F.coalesce(count(url, "0123456789") / F.nullif(size, F.lit(0)), F.lit(0)),
+        "first_digit": F.when(first_digit == "", -1).otherwise(first_digit.try_cast("int")),
+        "entropy": entropy(url),
+        "parameters": count(query, "="),
+        "hyphens": count(host, "-"),
+        "labels": count(host, ".") + 1,
+    }
+
+
+def describe_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules=RULES) -> DataFrame:
+    """One row per page: ``id``, host, path, the rule that fits with its verdict and ``label``, and the features.
+
+    ``label`` is 1 for a URL that a rule blocks, 0 for one that it allows, else null.
+    """
+    host, path = url_parts(F.col(url_col))
+    rows = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
+    rows = rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
+    features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
+    return rows.select(
+        "id", "host", "path", "found.rule", "found.verdict", F.xxhash64("url").alias("hash"),
+        F.substring_index("host", ".", -1).alias("suffix"), F.substring_index(F.substring("path", 2, 1 << 30), "/", 1).alias("segment"),
+        (F.col("found.verdict") == "block").cast("double").alias("label"),
+        *[column.cast("double").alias(name) for name, column in features.items()],
     )
 
 
-def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules=RULES, sample: int = SAMPLE) -> DataFrame:
-    """``(id, host, path, rule, verdict)`` for every row of ``pages``.
+def _blocked_share(rows: DataFrame, keys: list[str], name: str, share: float) -> DataFrame:
+    """Add the share blocked among the labelled URLs that have the ``keys`` in common and lie in other folds."""
+    folds = rows.where("label is not null").groupBy(*keys, "fold").agg(F.sum("label").alias("blocked"), F.count("label").alias("n"))
+    totals = folds.groupBy(*keys).agg(F.sum("blocked").alias("all_blocked"), F.sum("n").alias("all_n"))
+    own = F.when(F.col("label").isNotNull(), F.col("fold"))  # an unlabelled URL learns from all folds
+    told = rows.withColumn("own", own).join(totals, keys, "left").join(folds.withColumnRenamed("fold", "own"), [*keys, "own"], "left")
+    others = [F.coalesce(f"all_{c}", F.lit(0)) - F.coalesce(c, F.lit(0)) for c in ("blocked", "n")]
+    return told.select(*rows.columns, ((others[0] + PRIOR * share) / (others[1] + PRIOR)).alias(name))
 
-    A missing URL counts as an empty one.  If the rules label no URL, or all of them
-    alike, there is nothing to learn: the rest gets that one verdict, or else ``allow``.
-    """
-    host, path = url_parts(F.col(url_col))
 
-    @F.pandas_udf(f"struct<{LEXICAL.replace(' double', ':double')}>")
-    def lexical(urls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([lexical_features(url) for url in urls], columns=FEATURES[:7], dtype=float)
+def learn_verdicts(rows: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Add ``judged``, ``allow`` or ``block``, to rows of :func:`describe_urls`, learned from their labels.
 
-    share_code(pages.sparkSession)
-    rows = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("lexical", lexical("url"))
-    rows = materialise(
-        rows.select(
-            "id", "host", "path", "found.rule", "found.verdict", F.xxhash64("url").alias("hash"), "lexical.*",
-            F.substring_index("host", ".", -1).alias("suffix"), (F.col("found.verdict") == "block").cast("double").alias("label"),
-        ),
-        "url-features",
-    )
-    known = rows.where("label is not null")
-    count, blocked = known.agg(F.count(F.lit(1)), F.sum("label")).first()
+    If no URL has a label, or all have the same, there is nothing to learn: all rows get
+    that one verdict, or else ``allow``.
+    """
+    count, blocked = rows.agg(F.count("label"), F.sum("label")).first()
     if not count or blocked in (0, count):
-        learned = rows.withColumn("judged", F.lit("block" if count and blocked else "allow"))
-    else:
-        suffixes = rows.groupBy("suffix").agg(
-            ((F.coalesce(F.sum("label"), F.lit(0)) + PRIOR * blocked / count) / (F.count("label") + PRIOR)).alias("suffix_blocked"),
-            F.log1p(F.count(F.lit(1))).alias("suffix_share"),
-        )
-        suffixes = suffixes.withColumn("suffix_share", F.col("suffix_share") / math.log1p(rows.count()))
-        described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix"))
-        chosen = materialise(
-            described.where("label is not null").select("hash", "id", "label", "features").orderBy("hash", "id").limit(sample),
-            "url-sample",
-        )
-        model = GBTClassifier(maxIter=12, maxDepth=4, seed=1).fit(chosen)
-        block = vector_to_array(F.col("probability"))[1] >= 0.5
-        learned = model.transform(described).withColumn("judged", F.when(block, "block").otherwise("allow"))
-    return learned.select(
+        return rows.withColumn("judged", F.lit("block" if count and blocked else "allow"))
+    told = rows.withColumn("fold", F.pmod(F.col("hash"), F.lit(FOLDS)))
+    for name, keys in GROUPS.items():
+        told = _blocked_share(told, keys, name, blocked / count)
+    told = materialise(told, "url-statistics")
+    features = [*lexical_features(*[F.lit("")] * 3), *GROUPS]
+    described = VectorAssembler(inputCols=features, outputCol="features").transform(told)
+    chosen = materialise(
+        described.where("label is not null").select("hash", "id", "label", "features").orderBy("hash", "id").limit(sample),
+        "url-sample",
+    )
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=1).fit(chosen)
+    block = vector_to_array(F.col("probability"))[1] >= 0.5
+    return model.transform(described).select(*rows.columns, F.when(block, "block").otherwise("allow").alias("judged"))
+
+
+def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules=RULES, sample: int = SAMPLE) -> DataFrame:
+    """``(id, host, path, rule, verdict)`` for every row of ``pages``.
+
+    The verdict is the rule's, or else the learned one of :func:`learn_verdicts`.  A missing
+    URL counts as an empty one, and each of several equal rows gets a row of its own.
+    """
+    rows = materialise(describe_urls(pages, id_col, url_col, rules), "url-features")
+    return learn_verdicts(rows, sample).select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("verdict", "judged").alias("verdict")
     )
 
