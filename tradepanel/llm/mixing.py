@@ -74,9 +74,13 @@ def mix_sources(
     if clash := {"size", "source_size", "target", "copies"} & set(rows.columns):
         raise ValueError(f"the mix adds columns that the rows already have: {sorted(clash)}")
     names = [F.col(c).alias(f"_{i}") for i, c in enumerate(rows.columns)]
-    kept = rows.select(
-        *names, F.col(source_col).alias("source"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("shuffled"), F.col(id_col).alias("id"),
+    # Written first, because the sort reads its input twice.
+    kept = materialise(
+        rows.select(
+            *names, F.col(source_col).alias("source"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
+            F.xxhash64(F.lit(seed), F.col(id_col)).alias("shuffled"), F.col(id_col).alias("id"),
+        ),
+        "mixing-rows",
     )
     # One sort puts all sources end to end; the key is unique, so a large source fills many tasks.
     line = materialise(

@@ -6,8 +6,9 @@ group in one shard) asks for the largest pile of its group that lies in a shard
 with room, the smallest piles first; a group that needs several shards asks for as many
 at once.  Quotas for each pair of shards let in as many as the capacities
 allow, counting what leaves in the same round.  Documents only ever move to larger piles
-of their group, so the rounds come to an end by themselves, when no pile can move.  The documents that are linked to
-nothing then fill the shards up, so that the counts differ by one at most.
+of their group, so the rounds come to an end by themselves, when no pile can move.  The
+documents that are linked to nothing then fill the shards up, so that the counts differ by
+one at most.
 
 The state is a table of piles, never of pairs: a group of any size has at most one
 pile for each shard.  Only the flows between shards reach the session.
@@ -23,6 +24,8 @@ from tradepanel.llm.storage import materialise, running_total
 from tradepanel.sources.tables import read_table
 
 SHARDS = 40
+#: Rows of one key that are numbered in one task.
+BUCKET_ROWS = 1_000_000
 
 
 def quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -59,12 +62,15 @@ def propagate(piles: DataFrame, capacity: int, shards: int) -> DataFrame:
         swaps = swaps or not room.any()
         space = F.greatest(F.lit(0), capacity - F.col("n")) if swaps else F.get(_constant(room), F.col("shard"))
         targets = F.filter(F.collect_list(F.struct("shard", F.col("space"), "upto")).over(larger), lambda t: t["space"] > 0)
+        # The smaller piles go first; a pile asks for the first target that they leave room in.
+        first_with_place = F.get(F.filter("targets", lambda t: t["upto"] > F.col("before")), F.lit(0))
+        last = F.element_at(F.when(F.size("targets") > 0, F.col("targets")), -1)
         asked = materialise(
             piles.withColumn("space", space)
             .withColumn("upto", F.sum("space").over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("before", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
             .withColumn("targets", targets)
-            .withColumn("to", F.coalesce(F.get(F.filter("targets", lambda t: t["upto"] > F.col("before")), F.lit(0)), F.element_at(F.when(F.size("targets") > 0, F.col("targets")), -1))["shard"])
+            .withColumn("to", F.coalesce(first_with_place, last)["shard"])
             .select("link", "shard", "n", "to"),
             "shard-wishes",
         )
@@ -104,11 +110,12 @@ def shard_documents(
         F.col(id_col).alias("id"), (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text.cast("binary")).alias("link"),
     )
-    rows = materialise(running_total(rows, "in_group", ["link"], ["id", "size"]), "shard-rows")
+    total = docs.count()
+    buckets = max(512, total // BUCKET_ROWS)
+    rows = materialise(running_total(rows, "in_group", ["link"], ["id", "size"], buckets=buckets), "shard-rows")
     groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
-    linked = running_total(rows.join(groups.select("link"), "link", "left_semi"), "at", [], ["link", "in_group"])
+    linked = running_total(rows.join(groups.select("link"), "link", "left_semi"), "at", [], ["link", "in_group"], buckets=buckets)
     piles = linked.groupBy("link", (F.col("at") % shards).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-    total = rows.count()
     piles = propagate(materialise(piles, "shard-piles"), total // shards, shards)
 
     # Deal the places of each pile out to the documents of its group.
@@ -124,13 +131,13 @@ def shard_documents(
     room = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
     for row in piles.groupBy("shard").agg(F.sum("n").alias("n")).collect():
         room[row["shard"]] -= row["n"]
-    free = running_total(joined.where("places is null"), "at", [], ["link", "in_group"])
+    free = running_total(joined.where("places is null"), "at", [], ["link", "in_group"], buckets=buckets)
     filled = free.withColumn(
         "shard", F.size(F.filter(_constant(np.cumsum(room)), lambda end: end <= F.col("at")))
     )
     columns = ["id", "size", "text_crc32", "link", "in_group", "shard"]
     placed = materialise(settled.select(columns).union(filled.select(columns)), "shard-placed")
-    return running_total(placed, "slot", ["shard"], ["id", "link", "in_group"]).select(
+    return running_total(placed, "slot", ["shard"], ["id", "link", "in_group"], buckets=buckets).select(
         F.col("id").alias(id_col), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
