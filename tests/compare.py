@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("treaty_dyads", "country_names", "country_codes", "hs_concordance", "mfn_tariff_lines", "trade_flows", "bilateral_exports")
+TABLES = ("treaty_dyads", "country_names", "country_codes", "hs_concordance", "mfn_tariff_lines", "trade_flows", "bilateral_exports", "commodity_imports")
 
 
 def _norm(value):
@@ -23,7 +23,7 @@ def spark_rows(df) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in df.collect())
 
 
-def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
+def ordered_duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for name in TABLES:
@@ -31,11 +31,16 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
-        return cols, Counter(tuple(_norm(v) for v in row) for row in cur.fetchall())
+        return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
     finally:
         con.close()
 
 
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
+    cols, rows = ordered_duckdb_rows(sql, tables_dir)
+    return cols, Counter(rows)
+
+
 def assert_same_rows(df, sql: str, tables_dir: str) -> None:
     cols, expected = duckdb_rows(sql, tables_dir)
     assert df.columns == cols, f"columns differ: {df.columns} != {cols}"

@@ -167,6 +167,8 @@ def test_agreement_year_upsert(spark, scratch):
     upsert_agreement_years(new, dim, scratch)
     back = sorted(map(tuple, read_agreement_panel(spark, scratch).collect()))
     assert back == [(2002, "chl", "per", 0), (2003, "chl", "per", 1), (2004, "per", "chl", 1)]
+    years = lambda *pair: sorted(r.year for r in read_agreement_panel(spark, scratch, years=pair).collect())
+    assert years(2002, 2004) == [2002, 2003, 2004] and years(2003, 2003) == [2003] and years(1990, 2001) == []
     assert sorted(os.listdir(local(f"{scratch}/2002"))) == kept_2002
 
 

@@ -20,7 +20,7 @@ from tradepanel.plans.tariffs import (
     MIN_YEAR,
     concordance_long,
     concordance_table,
-    lines_table,
+    spread_lines_table,
     tariff_panel,
 )
 from tradepanel.sources.tables import read_table
@@ -233,7 +233,7 @@ def trade_weighted_tariff(
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tariff_panel(lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
+    return tariff_panel(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
 
 
 def reporter_year_tariff_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

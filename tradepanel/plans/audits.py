@@ -32,8 +32,9 @@ from tradepanel.plans.tariffs import (
     is_csv_member,
     lines_table,
     select_members,
-    tariff_ingest,
+    spread_lines_table,
     tariff_panel,
+    typed_lines_job,
 )
 from tradepanel.sources.tables import read_table
 
@@ -323,45 +324,45 @@ def repeated_raw_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_parse_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return numeric_parse_audit(lines_table(spark, tables_dir))
+    return numeric_parse_audit(spread_lines_table(spark, tables_dir))
 
 
 def product_code_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return product_code_audit(tariff_ingest(lines_table(spark, tables_dir)))
+    return product_code_audit(typed_lines_job(spark, tables_dir))
 
 
 def reporter_code_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporter_code_mismatch(
-        tariff_ingest(lines_table(spark, tables_dir)), read_table(spark, tables_dir, "country_codes")
+        typed_lines_job(spark, tables_dir), read_table(spark, tables_dir, "country_codes")
     )
 
 
 def revision_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revision_inventory(tariff_ingest(lines_table(spark, tables_dir)))
+    return revision_inventory(typed_lines_job(spark, tables_dir))
 
 
 def panel_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_lineage(tariff_ingest(lines_table(spark, tables_dir)))
+    return panel_lineage(typed_lines_job(spark, tables_dir))
 
 
 def first_n_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_n_files(tariff_ingest(lines_table(spark, tables_dir)))
+    return first_n_files(typed_lines_job(spark, tables_dir))
 
 
-# A spot check of one numeric reporter and one product code with a leading zero.
-LOOKUP_REPORTER_CODE = 784
-LOOKUP_PRODUCT_CODE = "010310"
+# A spot check of one numeric reporter and one product code, which some lines give without its leading zero.
+LOOKUP_REPORTER_CODE = 324
+LOOKUP_PRODUCT_CODE = "049899"
 
 
 def tariff_line_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tariff_line_lookup(
-        tariff_ingest(lines_table(spark, tables_dir)), LOOKUP_REPORTER_CODE, LOOKUP_PRODUCT_CODE
+        typed_lines_job(spark, tables_dir), LOOKUP_REPORTER_CODE, LOOKUP_PRODUCT_CODE
     )
 
 
 def unmatched_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_products(
-        tariff_ingest(lines_table(spark, tables_dir)), concordance_long(concordance_table(spark, tables_dir))
+        typed_lines_job(spark, tables_dir), concordance_long(concordance_table(spark, tables_dir))
     )
 
 
@@ -378,5 +379,5 @@ def clean_header_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tariff_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = tariff_panel(lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
+    panel = tariff_panel(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
     return duplicate_keys(panel, ["year", "reporter_iso", "commodity_code"], "n")

@@ -22,7 +22,7 @@ from tradepanel.plans.tariffs import (
     concordance_table,
     harmonize_products,
     is_csv_member,
-    lines_table,
+    spread_lines_table,
     tariff_ingest,
     tariff_panel,
 )
@@ -123,7 +123,7 @@ def tariff_release_diff(lines: DataFrame, concordance: DataFrame) -> DataFrame:
 
 def tariff_series_filled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The filled series of the tariff panel; the known rates are staged, as they are read twice."""
-    panel = tariff_panel(lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
+    panel = tariff_panel(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
     rates = tariff_change_yoy(panel).select("reporter_iso", "commodity_code", "year", "avg_rate")
     return tariff_series_filled(stage_table(rates, f"{fresh_dir(spark, 'tariff_series')}/rates"))
 
@@ -134,11 +134,11 @@ def gravity_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = gravity_dataset(
         read_table(spark, tables_dir, "bilateral_exports"),
         agreement_panel(*load_agreement_inputs(spark, tables_dir)),
-        tariff_panel(lines_table(spark, tables_dir), concordance_table(spark, tables_dir)),
+        tariff_panel(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir)),
     )
     publish_partitioned(rows, root, ["year"])
     return read_partitioned(spark, root, GRAVITY_SCHEMA, ["year"])
 
 
 def tariff_release_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tariff_release_diff(lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
+    return tariff_release_diff(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir))

@@ -31,8 +31,10 @@ from tradepanel.plans.tariffs import (
     harmonize_products,
     reporter_audit,
     reporter_universe,
+    spread_lines_table,
     tariff_ingest,
     type_fields,
+    typed_lines_job,
 )
 from tradepanel.plans.audits import tariff_rejects
 from tradepanel.sources.archives import read_csv_members, read_tariff_archives
@@ -87,9 +89,17 @@ def publish_agreement_panel(
     return publish_partitioned(panel, root, AGREEMENT_KEYS, layout)
 
 
-def read_agreement_panel(spark: SparkSession, root: str, layout: str = "bare", years=None) -> DataFrame:
-    """Read a published agreement tree; ``years`` (a range or set) limits the folders opened."""
-    where = None if years is None else {"year": lambda v: int(v) in years}
+def in_years(years: tuple[int, int]):
+    """A test for year folders from the first to the last year, both included."""
+    first, last = years
+    return lambda name: name.lstrip("-").isdigit() and first <= int(name) <= last
+
+
+def read_agreement_panel(
+    spark: SparkSession, root: str, layout: str = "bare", years: tuple[int, int] | None = None
+) -> DataFrame:
+    """Read a published agreement tree, opening only the folders of the ``(first, last)`` years, both included."""
+    where = None if years is None else {"year": in_years(years)}
     return read_partitioned(spark, root, AGREEMENT_SCHEMA, AGREEMENT_KEYS, layout, where)
 
 
@@ -150,7 +160,7 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
 
 def tariff_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tariff lines, written as a staging table and read back."""
-    typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))
+    typed = typed_lines_job(spark, tables_dir)
     return stage_table(typed, f"{fresh_dir(spark, 'tariff_ingest')}/typed_lines")
 
 
@@ -197,8 +207,7 @@ def read_tariff_panel(
     """
     where = {}
     if years is not None:
-        first, last = years
-        where["year"] = lambda v: v.lstrip("-").isdigit() and first <= int(v) <= last
+        where["year"] = in_years(years)
     if reporters is not None:
         wanted = set(reporters)
         where["reporter_iso"] = lambda v: v in wanted
@@ -215,7 +224,7 @@ def tariff_panel_job(spark: SparkSession, tables_dir: str, root: str | None = No
     if not is_published(spark, root):
         build_tariff_panel(
             spark,
-            read_table(spark, tables_dir, "mfn_tariff_lines"),
+            spread_lines_table(spark, tables_dir),
             read_table(spark, tables_dir, "hs_concordance"),
             read_table(spark, tables_dir, "country_codes"),
             read_table(spark, tables_dir, "trade_flows"),
@@ -232,7 +241,7 @@ def tariff_panel_hive_layout_job(spark: SparkSession, tables_dir: str, root: str
     """
     root = root or fresh_dir(spark, "tariff_panel_hive")
     if not is_published(spark, root):
-        typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))
+        typed = typed_lines_job(spark, tables_dir)
         panel = harmonize_products(typed, concordance_long(read_table(spark, tables_dir, "hs_concordance")))
         publish_partitioned(panel, root, PANEL_KEYS, "hive", retire_unwritten=True)
     return read_tariff_panel(spark, root, "hive")
@@ -267,14 +276,14 @@ def publish_csv_files(spark: SparkSession, folders, concordance: DataFrame, root
 
 def tariff_panel_retarget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tariff panel in HS 2007 codes (H3 lines pass through), unpublished."""
-    typed = tariff_ingest(read_table(spark, tables_dir, "mfn_tariff_lines"))
+    typed = typed_lines_job(spark, tables_dir)
     triples = concordance_long(read_table(spark, tables_dir, "hs_concordance"), "H3")
     return harmonize_products(typed, triples, "H3")
 
 
 def tariff_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines left out before recoding, with reasons, written as a side table and read back."""
-    rejects = tariff_rejects(read_table(spark, tables_dir, "mfn_tariff_lines"))
+    rejects = tariff_rejects(spread_lines_table(spark, tables_dir))
     return stage_table(rejects, f"{fresh_dir(spark, 'tariff_rejects')}/rejects")
 
 

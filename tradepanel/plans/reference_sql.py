@@ -315,7 +315,7 @@ TARIFF_LINE_LOOKUP_SQL = f"""
 WITH {TYPED_LINES_CTE}
 SELECT archive, filename, line_no, nomen_code, year, reporter_iso_n, reporter_iso3, product_code,
        {MEASURE_LIST}, remarks
-FROM typed WHERE reporter_iso_n = 784 AND product_code = '010310'"""
+FROM typed WHERE reporter_iso_n = 324 AND product_code = '049899'"""
 
 UNMATCHED_PRODUCTS_SQL = f"""
 WITH {TYPED_LINES_CTE},{TRIPLES_CTE}

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tradepanel.functions.codes import (
     LABEL_OF_COLUMN,
     REVISION_COLUMNS,
-    REVISION_LABELS,
     fix_iso_codes,
     recode_or_null,
     reporter_token,
@@ -51,11 +50,11 @@ from tradepanel.plans.tariffs import (
     clean_headers,
     concordance_long,
     concordance_table,
-    harmonize_products,
     is_csv_member,
     lines_table,
-    tariff_ingest,
+    spread_lines_table,
     type_fields,
+    typed_lines_job,
 )
 from tradepanel.sources.tables import read_table
 
@@ -113,7 +112,7 @@ PROJECT_ALIAS_SQL = "SELECT country_iso AS countryx, country_name_english AS cou
 
 def drop_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tariff lines without the numeric reporter code, which the panel does not use."""
-    return tariff_ingest(lines_table(spark, tables_dir)).drop("reporter_iso_n")
+    return typed_lines_job(spark, tables_dir).drop("reporter_iso_n")
 
 
 DROP_COLUMNS_SQL = f"""WITH {TYPED_LINES_CTE}
@@ -122,7 +121,7 @@ SELECT archive, filename, line_no, nomen_code, year, reporter_iso3, product_code
 
 def rename_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tariff lines with the reporter under its published name."""
-    return tariff_ingest(lines_table(spark, tables_dir)).withColumnsRenamed({"reporter_iso3": "reporter_iso"})
+    return typed_lines_job(spark, tables_dir).withColumnsRenamed({"reporter_iso3": "reporter_iso"})
 
 
 RENAME_COLUMNS_SQL = f"""WITH {TYPED_LINES_CTE}
@@ -132,7 +131,7 @@ SELECT archive, filename, line_no, nomen_code, year, reporter_iso_n, reporter_is
 
 def move_to_front_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tariff lines with revision and reporter first, the other columns in order."""
-    return move_to_front(tariff_ingest(lines_table(spark, tables_dir)), "nomen_code", "reporter_iso3")
+    return move_to_front(typed_lines_job(spark, tables_dir), "nomen_code", "reporter_iso3")
 
 
 MOVE_TO_FRONT_SQL = f"""WITH {TYPED_LINES_CTE}
@@ -248,7 +247,7 @@ LEFT JOIN country_names c2 ON d.country2 IS NOT DISTINCT FROM c2.country_name_en
 
 def concordance_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines of the five source revisions with every matching HS 2012 code, before deduplication."""
-    typed = tariff_ingest(lines_table(spark, tables_dir)).where(F.col("nomen_code").isin("H0", "H1", "H2", "H3", "H5"))
+    typed = typed_lines_job(spark, tables_dir).where(F.col("nomen_code").isin("H0", "H1", "H2", "H3", "H5"))
     triples = concordance_long(concordance_table(spark, tables_dir)).select(
         F.col("nomen_code").alias("__nc"), F.col("product_code").alias("__pc"), "commodity_code"
     )
@@ -264,7 +263,7 @@ WHERE t.nomen_code IN ('H0', 'H1', 'H2', 'H3', 'H5')"""
 
 def anti_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporter tokens of the typed lines missing from the lower-cased code list."""
-    reporters = tariff_ingest(lines_table(spark, tables_dir)).select(
+    reporters = typed_lines_job(spark, tables_dir).select(
         reporter_token(F.col("filename")).alias("reporter_iso3")
     ).distinct()
     codes = read_table(spark, tables_dir, "country_codes").select(F.lower("iso3_digit_alpha").alias("code"))
@@ -290,7 +289,7 @@ DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM mfn_tariff_lines"
 
 def distinct_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revision labels occurring in the typed lines."""
-    return tariff_ingest(lines_table(spark, tables_dir)).select("nomen_code").distinct()
+    return typed_lines_job(spark, tables_dir).select("nomen_code").distinct()
 
 
 DISTINCT_VALUES_SQL = f"WITH {TYPED_LINES_CTE}\nSELECT DISTINCT nomen_code FROM typed"
@@ -330,25 +329,16 @@ SORT_ROWS_SQL = DIMENSION_SCAN_SQL + " ORDER BY iso3_digit_alpha NULLS LAST, cou
 
 
 def union_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-revision recoded lines, each deduplicated, stacked by column name."""
-    typed = tariff_ingest(lines_table(spark, tables_dir))
-    triples = concordance_long(concordance_table(spark, tables_dir))
-    parts = [harmonize_products(typed.where(F.col("nomen_code") == label), triples) for label in REVISION_LABELS]
-    return union_by_name(parts)
-
-
-UNION_BY_NAME_SQL = f"""WITH {TYPED_LINES_CTE},{TRIPLES_CTE}
-""" + "\nUNION ALL\n".join(
-    (
-        f"SELECT DISTINCT t.year, t.reporter_iso3 AS reporter_iso, "
-        + ("t.product_code" if label == "H4" else "c.commodity_code")
-        + f" AS commodity_code, {', '.join('t.' + m for m in MEASURE_LIST.split(', '))}, t.remarks FROM typed t "
-        + ("" if label == "H4" else
-           "LEFT JOIN triples c ON c.nomen_code = t.nomen_code AND c.product_code IS NOT DISTINCT FROM t.product_code ")
-        + f"WHERE t.nomen_code = '{label}'"
-    )
-    for label in REVISION_LABELS
-)
+    """Export totals of country pairs and commodity imports from the world, stacked by column name."""
+    exports = read_table(spark, tables_dir, "bilateral_exports").select("year", "importer_iso", "exporter_iso", "exports_usd")
+    imports = read_table(spark, tables_dir, "commodity_imports").select("imports_usd", "commodity_code", "importer_iso", "year")
+    return union_by_name([exports, imports])
+
+
+UNION_BY_NAME_SQL = """
+SELECT year, importer_iso, exporter_iso, exports_usd FROM bilateral_exports
+UNION ALL BY NAME
+SELECT imports_usd, commodity_code, importer_iso, year FROM commodity_imports"""
 
 
 def union_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,21 +430,21 @@ CONCAT_LABEL_SQL = "SELECT year, concat('year=', CAST(year AS VARCHAR)) AS label
 
 
 def recode_or_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each concordance column name with its revision label; the target ``hs12`` gets none."""
-    conc = concordance_table(spark, tables_dir)
-    cols = conc.unpivot([], list(REVISION_COLUMNS), "equivalence", "value").select("equivalence").distinct()
-    sources = [(c, LABEL_OF_COLUMN[c]) for c in REVISION_COLUMNS if c != "hs12"]
-    return cols.select("equivalence", recode_or_null(F.col("equivalence"), sources).alias("label"))
+    """Each revision label of the raw lines with the concordance column of its codes; unknown labels get none."""
+    labels = lines_table(spark, tables_dir).select(F.col("NomenCode").alias("label")).distinct()
+    columns = [(LABEL_OF_COLUMN[c], c) for c in REVISION_COLUMNS]
+    return labels.select("label", recode_or_null(F.col("label"), columns).alias("equivalence"))
 
 
-RECODE_OR_NULL_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"({quote(c)}, {quote(LABEL_OF_COLUMN[c]) if c != 'hs12' else 'NULL'})" for c in REVISION_COLUMNS
-) + ") AS t(equivalence, label) WHERE EXISTS (SELECT 1 FROM hs_concordance)"
+RECODE_OR_NULL_SQL = (
+    "SELECT label, CASE label " + " ".join(f"WHEN {quote(LABEL_OF_COLUMN[c])} THEN {quote(c)}" for c in REVISION_COLUMNS)
+    + " END AS equivalence FROM (SELECT DISTINCT NomenCode AS label FROM mfn_tariff_lines)"
+)
 
 
 def type_tariff_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line of every member, with clean headers and typed fields, from 2002 on."""
-    return type_fields(clean_headers(lines_table(spark, tables_dir))).where(F.col("year") >= MIN_YEAR)
+    return type_fields(clean_headers(spread_lines_table(spark, tables_dir))).where(F.col("year") >= MIN_YEAR)
 
 
 TYPE_TARIFF_RECORDS_SQL = f"""

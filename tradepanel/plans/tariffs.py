@@ -303,7 +303,13 @@ def reporter_audit(typed: DataFrame, country_codes: DataFrame, universe: DataFra
 
 
 def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, tables_dir, "mfn_tariff_lines"), (*PROVENANCE_COLUMNS, "line_no"))
+    """The raw tariff lines as stored, for jobs that do little with each line."""
+    return read_table(spark, tables_dir, "mfn_tariff_lines")
+
+
+def spread_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw tariff lines on enough tasks to type every field in parallel."""
+    return spread_if_narrow(lines_table(spark, tables_dir), (*PROVENANCE_COLUMNS, "line_no"))
 
 
 def concordance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,11 +318,11 @@ def concordance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tariff lines computed from the input tables (not staged)."""
-    return tariff_ingest(lines_table(spark, tables_dir))
+    return tariff_ingest(spread_lines_table(spark, tables_dir))
 
 
 def harmonize_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tariff_panel(lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
+    return tariff_panel(spread_lines_table(spark, tables_dir), concordance_table(spark, tables_dir))
 
 
 def concordance_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +335,7 @@ def reporter_universe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporter_audit(
-        typed_lines_job(spark, tables_dir),
+        tariff_ingest(lines_table(spark, tables_dir)),
         read_table(spark, tables_dir, "country_codes"),
         reporter_universe(read_table(spark, tables_dir, "trade_flows")),
     )
