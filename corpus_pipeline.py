@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.llm import decontamination, line_dedup, quality, sentencepiece_codec, simhash
-from tradepanel.llm.storage import materialise, unused_name
+from tradepanel.llm.storage import materialise, temporary_tables, unused_name
 from tradepanel.sources.tables import read_table
 
 
@@ -64,8 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
+    """Apply all stages to the table ``documents``; of each stage only its result stays on disk."""
     docs = read_table(spark, tables_dir, "documents", ("doc_id", "text", "source", "n_chars"))
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            docs = materialise(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}", keep=True)
     return docs

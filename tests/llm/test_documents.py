@@ -134,6 +134,16 @@ def test_an_item_deep_inside_a_long_document_is_found(spark, odd_docs):
     assert decontamination.find_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_items_in_several_blocks_are_all_found(spark, monkeypatch):
+    # Invented items, each in a document of its own, and one document without any.
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(8))) for i in range(20)]
+    docs = spark.createDataFrame([*[(i, f"so {text} then") for i, text in items], (99, "none of them at all here")], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, table).collect()) == [(i, i) for i in range(20)]
+    assert [r.doc_id for r in decontamination.without_items(docs, table).collect()] == [99]
+
+
 def test_items_in_documents_equal_a_plain_search():
     # Invented texts of few different words, in lower and upper case; some items are cut from them.
     pick = random.Random(4)

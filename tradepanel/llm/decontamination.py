@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepanel.llm.batches import by_bytes, mix, run_hashes, text_bytes
-from tradepanel.llm.storage import map_batches
+from tradepanel.llm.storage import map_batches, materialise
 from tradepanel.sources.tables import read_table
 
 WORDS = 5
@@ -159,15 +159,24 @@ class ItemIndex:
         return found
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str, containment: float, least_words: int):
-    """An index for each block of items, shared with the tasks."""
+def _search_blocks(items: DataFrame, id_col: str, text_col: str, containment: float, least_words: int, search):
+    """Yield what ``search(index)`` returns for each block of items, whose index is shared with the tasks.
+
+    If there are several blocks, each result is written before the next block is read, so
+    that the session holds one index at a time.
+    """
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == block).collect()
         index = ItemIndex([row["id"] for row in part], [row["text"] for row in part], containment, least_words)
-        yield items.sparkSession.sparkContext.broadcast(vars(index))
+        shared = items.sparkSession.sparkContext.broadcast(vars(index))
+        found = search(shared)
+        if blocks > 1:
+            found = materialise(found, "item-block")
+            shared.destroy()
+        yield found
 
 
 def _opened(shared) -> ItemIndex:
@@ -193,10 +202,9 @@ def find_items(
         + [T.StructField("containment", T.DoubleType())]
     )
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    result = docs.sparkSession.createDataFrame([], schema)
-    for shared in _item_blocks(items, item_col, text_col, containment, 1):
 
-        def run(batches, shared=shared):
+    def search(shared) -> DataFrame:
+        def run(batches):
             index = _opened(shared)
             for batch in by_bytes(batches, "text"):
                 if found := index.search(batch.column("text")):
@@ -204,7 +212,11 @@ def find_items(
                     columns = [batch.column("id").take(pa.array(row)), pa.array([index.ids[i] for i in item]), pa.array(share)]
                     yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-        result = result.union(map_batches(rows, run, schema))
+        return map_batches(rows, run, schema)
+
+    result = docs.sparkSession.createDataFrame([], schema)
+    for found in _search_blocks(items, item_col, text_col, containment, 1, search):
+        result = result.union(found)
     return result
 
 
@@ -215,16 +227,19 @@ def without_items(
 
     Items of fewer than five words stand in many clean texts and remove nothing.
     """
-    for shared in _item_blocks(items, item_col, text_col, containment, WORDS):
 
-        def run(batches, shared=shared):
+    def search(shared) -> DataFrame:
+        def run(batches):
             index = _opened(shared)
             for batch in by_bytes(batches, text_col):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[row for row, _, _ in index.search(batch.column(text_col))]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = map_batches(docs, run, docs.schema)
+        return map_batches(docs, run, docs.schema)
+
+    for left in _search_blocks(items, item_col, text_col, containment, WORDS, search):
+        docs = left  # the next block searches what this one left
     return docs
 
 

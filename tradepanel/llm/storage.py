@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import tradepanel
-from tradepanel.sources.storage import fresh_dir
+from tradepanel.sources.storage import FileSystem, fresh_dir
 
 PACKAGE = "tradepanel_code.zip"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def share_code(spark: SparkSession) -> None:
@@ -35,13 +38,30 @@ def map_batches(df: DataFrame, task, schema) -> DataFrame:
     return df.mapInArrow(task, schema)
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that :func:`materialise` writes inside this block when it ends.
+
+    Only results that are written elsewhere, or with ``keep``, may be used after it.
+    """
+    outer = _written.set([])
+    try:
+        yield
+        for path in _written.get():
+            FileSystem(spark, path).remove_own(path)
+    finally:
+        _written.reset(outer)
+
+
+def materialise(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder and read back.
 
     The next steps start from the table instead of repeating the work, also
     when an executor is lost.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    if not keep and _written.get() is not None:
+        _written.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

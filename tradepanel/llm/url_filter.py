@@ -10,7 +10,6 @@ comes from the other folds, so that no statistic holds its own label.
 
 from __future__ import annotations
 
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
