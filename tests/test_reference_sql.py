@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from tradepanel.plans import agreements, analytics, audits, concordance, datasets, publishing, tariffs
+from tradepanel.plans import agreements, analytics, audits, concordance, datasets, publishing, tariff_studies, tariffs
 from tradepanel.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -65,6 +65,8 @@ JOBS = {
     "tariff_panel_release_diff": datasets.tariff_release_diff_job,
     "tariff_panel_hive_layout": publishing.tariff_panel_hive_layout_job,
     "agreement_panel_hive_layout": publishing.agreement_panel_hive_layout_job,
+    "tariff_schedule_similarity": tariff_studies.tariff_schedule_similarity_job,
+    "agreement_duty_savings": tariff_studies.agreement_duty_savings_job,
 }
 
 

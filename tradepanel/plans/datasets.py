@@ -64,13 +64,12 @@ def tariff_series_filled(rates: DataFrame) -> DataFrame:
     return known.select("reporter_iso", "commodity_code", F.explode(covered).alias("year"), "rate", "source_year")
 
 
-def gravity_dataset(exports: DataFrame, agreements: DataFrame, tariffs: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
-    """Exports, agreement in force and the importer's mean MFN rate per year and country pair.
+def trade_pairs(exports: DataFrame, agreements: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Exports and agreement in force per year and ordered country pair.
 
     ``exports`` holds yearly records per ``(exporter_iso, importer_iso)``, which add up
-    (missing values are skipped); ``agreements`` the agreement panel, in either
-    order of a pair; ``tariffs`` the tariff panel.  Every pair and year of
-    ``exports`` gives one row, with or without an agreement or a tariff.
+    (missing values are skipped), and ``agreements`` the agreement panel, in either
+    order of a pair.
     """
     keys = ["year", "exporter_iso", "importer_iso"]
     flows = (
@@ -81,11 +80,20 @@ def gravity_dataset(exports: DataFrame, agreements: DataFrame, tariffs: DataFram
     pairs = in_force_pairs(agreements).select(
         "year", F.col("country").alias("exporter_iso"), F.col("partner").alias("importer_iso"), F.lit(1).alias("rta")
     )
+    return flows.join(pairs, keys, "left").select(*keys, "exports_usd", F.coalesce("rta", F.lit(0)).alias("rta"))
+
+
+def gravity_dataset(exports: DataFrame, agreements: DataFrame, tariffs: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Exports, agreement in force and the importer's mean MFN rate per year and country pair.
+
+    The pairs are those of :func:`trade_pairs`; ``tariffs`` is the tariff panel.  Every pair
+    and year of ``exports`` gives one row, with or without an agreement or a tariff.
+    """
     rates = reporter_year_tariff_summary(tariffs).select(
         "year", F.col("reporter_iso").alias("importer_iso"), F.col("mean_simple_average").alias("importer_mfn_rate")
     )
-    joined = flows.join(pairs, keys, "left").join(rates, ["year", "importer_iso"], "left")
-    return joined.select(*keys, "exports_usd", F.coalesce("rta", F.lit(0)).alias("rta"), "importer_mfn_rate")
+    joined = trade_pairs(exports, agreements, min_year).join(rates, ["year", "importer_iso"], "left")
+    return joined.select("year", "exporter_iso", "importer_iso", "exports_usd", "rta", "importer_mfn_rate")
 
 
 def tariff_release_diff(lines: DataFrame, concordance: DataFrame) -> DataFrame:

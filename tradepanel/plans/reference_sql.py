@@ -429,6 +429,40 @@ SELECT year, reporter_iso, CAST(sum(trade_value_usd) AS BIGINT) AS total_exports
 FROM flows GROUP BY year, reporter_iso"""
 
 # Queries with an exact statement in SQL, by query name.
+_YEARLY_RATES = f"""{_PANEL},
+rates AS (
+  SELECT reporter_iso, commodity_code, year, avg(simple_average) AS rate FROM panel
+  WHERE commodity_code IS NOT NULL AND simple_average IS NOT NULL GROUP BY ALL)"""
+
+TARIFF_SCHEDULE_SIMILARITY_SQL = f"""{_YEARLY_RATES}
+SELECT a.year, a.reporter_iso AS reporter_a, b.reporter_iso AS reporter_b, count(*) AS n_common,
+       count(*) FILTER (WHERE abs(a.rate - b.rate) < 1e-9) AS n_equal, avg(abs(a.rate - b.rate)) AS mean_difference
+FROM rates a JOIN rates b ON a.year = b.year AND a.commodity_code = b.commodity_code AND a.reporter_iso < b.reporter_iso
+GROUP BY ALL"""
+
+AGREEMENT_DUTY_SAVINGS_SQL = f"""{_YEARLY_RATES}, {AGREEMENT_PANEL_CTE},
+in_force AS (
+  SELECT year, country1 AS a, country2 AS b FROM agreements WHERE rta = 1
+  UNION SELECT year, country2, country1 FROM agreements WHERE rta = 1),
+targets AS (
+  SELECT product_code, commodity_code, count(*) OVER (PARTITION BY product_code) AS n FROM triples
+  WHERE nomen_code = 'H2' AND product_code IS NOT NULL AND commodity_code IS NOT NULL),
+imports AS (
+  SELECT row_number() OVER () AS id, year, reporter_iso, partner_iso, commodity_code, trade_value_usd AS value FROM trade_flows
+  WHERE aggregate_level = 6 AND trade_flow = 'import' AND year >= 2002 AND trade_value_usd IS NOT NULL
+    AND partner_iso <> 'wld' AND partner_iso <> reporter_iso),
+duties AS (
+  SELECT i.id, sum(i.value / t.n) AS rated, sum(i.value / t.n * r.rate / 100) AS duty
+  FROM imports i JOIN targets t ON t.product_code = i.commodity_code
+  JOIN rates r ON r.year = i.year AND r.reporter_iso = i.reporter_iso AND r.commodity_code = t.commodity_code
+  GROUP BY i.id),
+sums AS (
+  SELECT year, reporter_iso AS importer_iso, partner_iso, CAST(sum(value) AS BIGINT) AS imports_usd,
+         coalesce(sum(rated), 0.0) AS rated_imports_usd, sum(duty) AS mfn_duty_usd
+  FROM imports LEFT JOIN duties USING (id) GROUP BY ALL)
+SELECT s.*, CASE WHEN f.a IS NULL THEN 0 ELSE 1 END AS rta, CASE WHEN f.a IS NULL THEN 0.0 ELSE mfn_duty_usd END AS duty_saved_usd
+FROM sums s LEFT JOIN in_force f ON f.year = s.year AND f.a = s.importer_iso AND f.b = s.partner_iso"""
+
 REFERENCE_SQL: dict[str, str] = {
     "agreement_panel": AGREEMENT_PANEL_SQL,
     "agreement_checkpoint": AGREEMENT_CHECKPOINT_SQL,
@@ -480,4 +514,6 @@ REFERENCE_SQL: dict[str, str] = {
     "tariff_panel_release_diff": TARIFF_RELEASE_DIFF_SQL,
     "tariff_panel_hive_layout": TARIFF_PANEL_SQL,
     "agreement_panel_hive_layout": AGREEMENT_PANEL_SQL,
+    "tariff_schedule_similarity": TARIFF_SCHEDULE_SIMILARITY_SQL,
+    "agreement_duty_savings": AGREEMENT_DUTY_SAVINGS_SQL,
 }
