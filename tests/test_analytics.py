@@ -78,6 +78,25 @@ def test_nesting_round_trips(spark, small_tables):
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, flat), key=repr)
 
 
+def test_trade_weights_by_hand(spark):
+    # Made-up imports: 010110 goes to two later codes, of which one has no rate; 020110 to one; 999999 to none.
+    trade = spark.createDataFrame(
+        [(6, "import", 2005, "are", "chl", "010110", 60), (6, "import", 2005, "are", "per", "010110", 40), (6, "import", 2005, "are", "chl", "020110", 50),
+         (6, "import", 2005, "are", "chl", "999999", 7), (6, "import", 2005, "are", "wld", "010110", 900), (6, "export", 2005, "are", "chl", "010110", 900)],
+        "aggregate_level int, trade_flow string, year int, reporter_iso string, partner_iso string, commodity_code string, trade_value_usd long",
+    )
+    triples = spark.createDataFrame(
+        [("H2", "010110", "010121"), ("H2", "010110", "010129"), ("H2", "020110", "020110"), ("H1", "010110", "777777")],
+        "nomen_code string, product_code string, commodity_code string",
+    )
+    panel = spark.createDataFrame(
+        [(2005, "are", "010121", 4.0), (2005, "are", "010121", 6.0), (2005, "are", "020110", 20.0), (2006, "are", "010129", 9.0)],
+        "year int, reporter_iso string, commodity_code string, simple_average double",
+    )
+    # 50 of 010121 at 5% and 50 of 020110 at 20%.
+    assert [tuple(r) for r in trade_weighted_tariff(trade, panel, triples).collect()] == [(2005, "are", 12.5, 12.5, 100.0, 157.0)]
+
+
 def test_trade_weights_do_not_exceed_imports(spark, small_tables):
     trade = read_table(spark, small_tables, "trade_flows")
     out = trade_weighted_tariff(trade, panel_of(spark, small_tables), concordance_long(concordance_table(spark, small_tables)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from tradepanel.operators.relational import duplicate_keys
+from tradepanel.plans import agreements
 from tradepanel.plans.agreements import agreement_panel, resolve_country
 from tradepanel.plans.tariffs import concordance_long, harmonize_products, tariff_ingest, tariff_panel
 
@@ -159,3 +160,12 @@ def test_single_join_matches_revision_by_revision(spark):
         part = harmonize_products(typed.where(typed.nomen_code == label), triples)
         parts = part if parts is None else parts.unionByName(part)
     assert sorted(map(tuple, one_join.collect()), key=repr) == sorted(map(tuple, parts.distinct().collect()), key=repr)
+
+
+def test_suggestions_from_several_blocks_of_candidates(spark, monkeypatch):
+    # Invented spellings that resolve to nothing.
+    names = dyads(spark, [(2002, "Chille", "Peru", 1), (2002, "Perou", "Sudaan", 1)])
+    whole = sorted(map(tuple, agreements.unresolved_name_suggestions(names, countries(spark)).collect()))
+    monkeypatch.setattr(agreements, "CANDIDATE_BLOCK", 20)
+    assert sorted(map(tuple, agreements.unresolved_name_suggestions(names, countries(spark)).collect())) == whole
+    assert [row[:2] for row in whole] == [("Chille", "chl"), ("Perou", "per"), ("Sudaan", "sdn")]

@@ -16,6 +16,8 @@ until the panel is published.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,9 +198,8 @@ def candidate_names(countries: DataFrame, aliases=COUNTRY_ALIASES) -> DataFrame:
     return dim.union(alias_table(spark, aliases).select(F.col("alias_name").alias("candidate_name"), "code"))
 
 
-# Upper bound on the number of suggestion candidates (one per country name
-# and alias); the candidate list is evaluated once and shipped with the task.
-MAX_SUGGESTION_CANDIDATES = 100_000
+# Suggestion candidates (one per country name and alias) that are shipped with a task at a time.
+CANDIDATE_BLOCK = 100_000
 
 
 def unresolved_name_suggestions(
@@ -206,18 +207,29 @@ def unresolved_name_suggestions(
 ) -> DataFrame:
     """For each unresolved spelling, the closest known country by edit distance.
 
-    The candidate list (the fixed-size country dimension plus the alias table)
-    is gathered once by a scalar subquery and every unresolved name is scored
+    The candidate list (the country dimension plus the alias table) is gathered by
+    a scalar subquery, in one block as a rule, and every unresolved name is scored
     against it with ``levenshtein`` inside one expression; ties go to the
     smallest code, then the smallest candidate name.
     """
     cands = candidate_names(countries, aliases)
-    if cands.limit(MAX_SUGGESTION_CANDIDATES + 1).count() > MAX_SUGGESTION_CANDIDATES:
-        raise ValueError("too many suggestion candidates for an in-expression search")
-    packed = cands.agg(F.collect_list(F.struct("candidate_name", "code")).alias("c")).scalar()
-    unresolved = unresolved_countries(dyads, countries, aliases).select(
-        "name", packed.alias("__cands")
+    unresolved = unresolved_countries(dyads, countries, aliases).select("name")
+    blocks = max(1, -(-cands.count() // CANDIDATE_BLOCK))
+    block_of = F.pmod(F.xxhash64("candidate_name", "code"), F.lit(blocks))
+    parts = [_closest(unresolved, cands.where(block_of == block) if blocks > 1 else cands) for block in range(blocks)]
+    best = parts[0] if blocks == 1 else reduce(DataFrame.union, parts).groupBy("name").agg(F.min("b").alias("b"))
+    return best.select(
+        "name",
+        F.col("b.code").alias("suggested_iso3"),
+        F.col("b.candidate_name").alias("candidate_name"),
+        F.col("b.distance").cast("int").alias("distance"),
     )
+
+
+def _closest(names: DataFrame, cands: DataFrame) -> DataFrame:
+    """``(name, b)``: the distance, code and name of the closest of the candidates."""
+    packed = cands.agg(F.collect_list(F.struct("candidate_name", "code")).alias("c")).scalar()
+    names = names.select("name", packed.alias("__cands"))
     probe = F.trim(ascii_fold(F.col("name")))
     best = F.array_min(
         F.transform(
@@ -229,12 +241,7 @@ def unresolved_name_suggestions(
             ),
         )
     )
-    return unresolved.select("name", best.alias("b")).select(
-        "name",
-        F.col("b.code").alias("suggested_iso3"),
-        F.col("b.candidate_name").alias("candidate_name"),
-        F.col("b.distance").cast("int").alias("distance"),
-    )
+    return names.select("name", best.alias("b"))
 
 
 # ---------------------------------------------------------------------------

@@ -20,8 +20,10 @@ from tradepanel.plans.tariffs import (
     MIN_YEAR,
     concordance_long,
     concordance_table,
+    recode_products,
     spread_lines_table,
     tariff_panel,
+    typed_lines_job,
 )
 from tradepanel.sources.tables import read_table
 
@@ -253,7 +255,9 @@ def reporter_year_coverage_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_products(_panel(spark, tables_dir))
+    """Repeated rows don't change a distinct count, so the panel is not deduplicated first."""
+    triples = concordance_long(concordance_table(spark, tables_dir))
+    return approx_distinct_products(recode_products(typed_lines_job(spark, tables_dir), triples))
 
 
 def approx_rate_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -223,18 +223,17 @@ def concordance_long(concordance: DataFrame, target_label: str = TARGET_LABEL) -
     ).distinct()
 
 
-def harmonize_products(
+def recode_products(
     typed: DataFrame,
     triples: DataFrame,
     target_label: str = TARGET_LABEL,
     extra_columns=("remarks",),
 ) -> DataFrame:
-    """Recode typed lines to the target revision and deduplicate.
+    """Recode typed lines to the target revision, repeated rows included.
 
     Lines of unknown revisions vanish.  Target-revision lines keep their
     product code; others take every matching target code (a split copies the
-    measures to each target, unweighted) or one NULL code when nothing
-    matches.  Rows equal in all panel columns, NULLs included, collapse.
+    measures to each target, unweighted) or one NULL code when nothing matches.
     """
     lines = typed.where(F.col("nomen_code").isin(*REVISION_LABELS))
     crosswalk = bounded_broadcast(
@@ -254,7 +253,17 @@ def harmonize_products(
         commodity.alias("commodity_code"),
         *MEASURES,
         *extra_columns,
-    ).distinct()
+    )
+
+
+def harmonize_products(
+    typed: DataFrame,
+    triples: DataFrame,
+    target_label: str = TARGET_LABEL,
+    extra_columns=("remarks",),
+) -> DataFrame:
+    """The distinct rows of :func:`recode_products`: the tariff panel, NULLs equal to each other."""
+    return recode_products(typed, triples, target_label, extra_columns).distinct()
 
 
 def tariff_panel(lines: DataFrame, concordance: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
