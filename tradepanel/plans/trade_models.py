@@ -28,8 +28,9 @@ from tradepanel.sources.tables import read_table
 
 PAIR = ["exporter_iso", "importer_iso"]
 MOST_ROUNDS = 200
-#: The estimate is final when a round moves it and all logarithms of the factors by less.
-SETTLED = 1e-9
+#: The estimate is final when a round moves it by less than the first and all factors, in logarithms, by less
+#: than the second value.  It settles with the square of the factors' error.
+SETTLED = (1e-10, 1e-5)
 DAMPING = 0.85
 
 # The functions that run in Python workers travel with the tasks by value, so
@@ -144,9 +145,10 @@ def _fit_effect(rows: DataFrame) -> tuple[float | None, float | None]:
             return None, None
         step = max(-1.0, min(1.0, pull / weight))
         effect += step
-        if max(abs(step), change) < SETTLED:
+        if abs(step) < SETTLED[0] and change < SETTLED[1]:
             break
-    else:
+    # Flows that near zero for ever keep a few factors moving, but hardly the effect.
+    if abs(step) > 1e-6:
         raise RuntimeError(f"the effect of agreements did not settle within {MOST_ROUNDS} rounds")
     within = state.groupBy(*PAIR).agg(F.sum(residual).alias("pull"))
     return effect, math.sqrt(within.agg(F.sum(F.col("pull") ** 2)).first()[0]) / weight
