@@ -13,6 +13,7 @@ import pytest
 from compare import assert_same_rows
 from tradepanel.plans import agreements, analytics, audits, concordance, datasets, publishing, tariff_studies, tariffs
 from tradepanel.plans.reference_sql import REFERENCE_SQL
+from tradepanel.streaming import changes
 
 JOBS = {
     "agreement_panel": publishing.agreement_panel_job,
@@ -35,6 +36,8 @@ JOBS = {
     "dyad_flag_conflicts": agreements.dyad_flag_conflicts_job,
     "rta_partner_counts": agreements.rta_partner_counts_job,
     "agreement_spells": agreements.agreement_spells_job,
+    "agreement_changes": agreements.agreement_changes_job,
+    "agreement_changes_stream": changes.agreement_changes_stream_job,
     "fix_iso_codes": audits.fix_iso_codes_job,
     "reporter_from_filename": audits.reporter_from_filename_job,
     "file_inventory": audits.file_inventory_job,

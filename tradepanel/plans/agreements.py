@@ -324,6 +324,21 @@ def agreement_spells(panel: DataFrame) -> DataFrame:
     )
 
 
+def agreement_changes(panel: DataFrame) -> DataFrame:
+    """``(year, country1, country2, rta, previous_year)``: the years in which a pair's agreement began or ended.
+
+    Pairs count in one direction, ``country1`` first in order, and a pair has an agreement
+    in force if any row of the year says so.  ``rta`` is the new flag and
+    ``previous_year`` the last year before that lists the pair, which held the other flag.  The
+    first listed year of a pair is no change.
+    """
+    pair = [F.least("country1", "country2").alias("country1"), F.greatest("country1", "country2").alias("country2")]
+    yearly = panel.groupBy("year", *pair).agg(F.max("rta").alias("rta"))
+    in_order = Window.partitionBy("country1", "country2").orderBy("year")
+    before = yearly.withColumn("previous_year", F.lag("year").over(in_order)).withColumn("__before", F.lag("rta").over(in_order))
+    return before.where(F.col("__before") != F.col("rta")).drop("__before")
+
+
 def in_force_pairs(panel: DataFrame) -> DataFrame:
     """Distinct ``(year, country, partner)`` with an agreement in force, both directions."""
     return (
@@ -387,6 +402,9 @@ def agreement_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agreement_spells(agreement_panel_rows_job(spark, tables_dir))
 
 
+def agreement_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agreement_changes(agreement_panel_rows_job(spark, tables_dir))
+
 
 def agreement_blocs_by_year(panel: DataFrame) -> DataFrame:
     """Per year, the groups of countries linked directly or indirectly by agreements in force.

@@ -122,6 +122,19 @@ SELECT country1, country2, min(year) AS start_year, max(year) AS end_year,
        CAST(max(year) - min(year) + 1 AS INTEGER) AS n_years
 FROM runs GROUP BY country1, country2, run"""
 
+AGREEMENT_CHANGES_SQL = f"""
+WITH {AGREEMENT_PANEL_CTE},
+yearly AS (
+  SELECT year, least(country1, country2) AS country1, greatest(country1, country2) AS country2, max(rta) AS rta
+  FROM agreements GROUP BY ALL),
+compared AS (
+  SELECT *, lag(year) OVER pair AS previous_year, lag(rta) OVER pair AS before
+  FROM yearly WINDOW pair AS (PARTITION BY country1, country2 ORDER BY year))
+SELECT year, country1, country2, rta, previous_year FROM compared WHERE rta <> before"""
+
+# The feed has not closed the youngest year yet.
+AGREEMENT_CHANGES_STREAM_SQL = AGREEMENT_CHANGES_SQL + " AND year < (SELECT max(year) FROM agreements)"
+
 AGREEMENT_CHECKPOINT_SQL = AGREEMENT_PANEL_SQL
 
 TARIFF_INGEST_SQL = f"""
@@ -476,6 +489,8 @@ REFERENCE_SQL: dict[str, str] = {
     "dyad_flag_conflicts": DYAD_FLAG_CONFLICTS_SQL,
     "rta_partner_counts": RTA_PARTNER_COUNTS_SQL,
     "agreement_spells": AGREEMENT_SPELLS_SQL,
+    "agreement_changes": AGREEMENT_CHANGES_SQL,
+    "agreement_changes_stream": AGREEMENT_CHANGES_STREAM_SQL,
     "tariff_ingest": TARIFF_INGEST_SQL,
     "harmonize_products": HARMONIZE_PRODUCTS_SQL,
     "tariff_panel": TARIFF_PANEL_SQL,
