@@ -134,20 +134,24 @@ def test_archive_upsert_replaces_only_affected_folders(spark, scratch):
     from pyspark.sql import functions as F
 
     from test_panels import LINE_SCHEMA, concordance, line, tariff_lines
-    from tradepanel.plans.publishing import upsert_tariff_archives
+    from tradepanel.plans.publishing import store_tariff_lines, upsert_tariff_archives
     from tradepanel.plans.tariffs import PANEL_KEYS, tariff_panel
 
     earlier = tariff_lines(spark)
     conc = concordance(spark)
     publish_partitioned(tariff_panel(earlier, conc), scratch, PANEL_KEYS)
+    store_tariff_lines(earlier, 0, f"{scratch}-store")
     untouched = sorted(os.listdir(local(f"{scratch}/2005/cod")))
     # An invented later delivery: the 2002 member comes again, now for 2003.
     later = spark.createDataFrame(
         [line("A_00000003.zip", "MFN_H0_ROM_2002.CSV", 1, "H0", "2003", "010110", "6")], LINE_SCHEMA
     )
     every = earlier.unionByName(later)
-    result = upsert_tariff_archives(spark, every, later.select("archive").distinct(), conc, scratch)
+    result = upsert_tariff_archives(later, 1, f"{scratch}-store", conc, scratch)
     assert ("2002", "rou") in result.retired
+    # The same delivery once more changes nothing, and neither does one without members.
+    upsert_tariff_archives(later, 1, f"{scratch}-store", conc, scratch)
+    assert upsert_tariff_archives(later.limit(0), 2, f"{scratch}-store", conc, scratch) is None
     back = read_tariff_panel(spark, scratch)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, tariff_panel(every, conc).collect()), key=repr)
     assert sorted(os.listdir(local(f"{scratch}/2005/cod"))) == untouched

@@ -19,21 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradepanel.functions.codes import COUNTRY_ALIASES, fix_iso_codes, reporter_token, require_reporter_token
-from tradepanel.plans.agreements import MIN_YEAR, agreement_panel
+from tradepanel.functions.codes import COUNTRY_ALIASES, fix_iso_codes, reporter_token
+from tradepanel.functions.text import clean_name, lenient_int, trim_whitespace
+from tradepanel.plans.agreements import MIN_YEAR as FIRST_AGREEMENT_YEAR, agreement_panel
 from tradepanel.plans.tariffs import (
     MEASURES,
+    MIN_YEAR,
     PANEL_KEYS,
     TARGET_LABEL,
     TYPED_COLUMNS,
-    clean_headers,
     concordance_long,
     harmonize_products,
+    is_csv_member,
     reporter_audit,
     reporter_universe,
     spread_lines_table,
     tariff_ingest,
-    type_fields,
     typed_lines_job,
 )
 from tradepanel.plans.audits import tariff_rejects
@@ -44,8 +45,9 @@ from tradepanel.sources.partitioned import (
     publish_partitioned,
     read_partitioned,
 )
-from tradepanel.sources.storage import fresh_dir, shared_dir
+from tradepanel.sources.storage import fresh_dir
 from tradepanel.sources.tables import read_table
+from tradepanel.streaming.sinks import append_batch
 
 AGREEMENT_SCHEMA = T.StructType(
     [
@@ -78,7 +80,7 @@ def publish_agreement_panel(
     root: str,
     layout: str = "bare",
     aliases=COUNTRY_ALIASES,
-    min_year: int = MIN_YEAR,
+    min_year: int = FIRST_AGREEMENT_YEAR,
 ) -> PublishResult:
     """Build the agreement panel and publish it under ``root``, one folder per year.
 
@@ -287,51 +289,65 @@ def tariff_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_table(rejects, f"{fresh_dir(spark, 'tariff_rejects')}/rejects")
 
 
-def affected_panel_keys(lines: DataFrame, new_archives: DataFrame) -> DataFrame:
-    """``(year, reporter_iso)`` folders touched by the lines of ``new_archives``.
+# ---------------------------------------------------------------------------
+# Folding new deliveries into a published tariff panel.
+
+# Partition keys of the line store, and the key value for lines without one.
+STORE_KEY = "reporter_token"
+YEAR_KEY = "year_key"
+NO_KEY = "none"
+
+
+def year_header(lines: DataFrame) -> str:
+    """The raw column holding the year (``Year`` in the delivered files)."""
+    return next(c for c in lines.columns if clean_name(c) == "year")
 
-    A folder is touched by a typed line of a new archive, or by a typed line
-    of any earlier copy of a member that a new archive delivers again.
+
+def store_tariff_lines(lines: DataFrame, delivery: int, store: str) -> DataFrame:
+    """Append the raw lines of a delivery to the line store, and return its members.
+
+    The store keeps every line delivered, partitioned by reporter and year, beside a small
+    index ``(filename, archive, reporter, year)`` of the members that are read.  ``delivery``
+    numbers the deliveries: storing one again replaces what it stored before.
     """
-    members = lines.join(new_archives.select("archive").distinct(), "archive", "left_semi").select("filename").distinct()
-    touched = lines.join(members, "filename", "left_semi").where(F.col("filename").endswith("CSV"))
-    typed = type_fields(clean_headers(touched)).where(F.col("year") >= MIN_YEAR)
-    return typed.select(
-        "year", fix_iso_codes(require_reporter_token(F.col("filename"))).alias("reporter_iso")
-    ).distinct()
+    reporter = F.coalesce(fix_iso_codes(reporter_token(F.col("filename"))), F.lit(NO_KEY))
+    year_text = lenient_int(trim_whitespace(F.col(year_header(lines)))).cast("string")
+    keyed = lines.withColumn(STORE_KEY, reporter).withColumn(YEAR_KEY, F.coalesce(year_text, F.lit(NO_KEY)))
+    append_batch(keyed, f"{store}/lines", [STORE_KEY, YEAR_KEY], delivery, "hive")
+    index = keyed.where(is_csv_member(F.col("filename"))).select("filename", "archive", STORE_KEY, YEAR_KEY).distinct()
+    append_batch(index, f"{store}/members", [STORE_KEY], delivery, "hive")
+    return index
 
 
 def upsert_tariff_archives(
-    spark: SparkSession,
-    lines: DataFrame,
-    new_archives: DataFrame,
-    concordance: DataFrame,
-    root: str,
-    layout: str = "bare",
-) -> PublishResult:
-    """Fold newly delivered archives into a published tariff tree.
-
-    ``lines`` holds the raw lines of every archive delivered so far, new ones
-    included; ``new_archives`` lists the archive names just delivered.  Only
-    the affected year/reporter folders are recomputed, over all archives
-    (a member delivered twice keeps the greatest archive name), and replaced;
-    an affected folder left with no rows is retired.  Unaffected folders keep
-    their files.  Only the members of affected reporters are typed.
+    new_lines: DataFrame, delivery: int, store: str, concordance: DataFrame, root: str, layout: str = "bare"
+) -> PublishResult | None:
+    """Fold newly delivered archives into a published tariff tree; None if they touch none of its folders.
+
+    ``store`` holds the lines of the earlier deliveries (:func:`store_tariff_lines`) and takes
+    in the new ones.  The year/reporter folders that any copy of a delivered member falls in
+    are found in its index.  Only their lines are read back and only they are replaced, or
+    retired when left empty, so the work follows the delivery and not all lines ever
+    delivered.  A member delivered twice keeps the greatest archive name.
     """
-    shared_dir(spark)
-    keys = affected_panel_keys(lines, new_archives).checkpoint(eager=True)
-    # A member's lines all belong to the reporter in its name, so only the
-    # members of affected reporters are typed (one row per member decides).
-    names = lines.select("filename").distinct()
-    names = names.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename"))))
-    scoped_names = names.join(
-        keys.select(F.col("reporter_iso").alias("__reporter")).distinct(), "__reporter", "left_semi"
-    ).select("filename")
-    lines = lines.join(scoped_names, "filename", "left_semi")
-    typed = tariff_ingest(lines).join(
-        keys.withColumnRenamed("reporter_iso", "reporter_iso3"), ["year", "reporter_iso3"], "left_semi"
+    spark = new_lines.sparkSession
+    index = store_tariff_lines(new_lines, delivery, store)
+    # All deliveries of a member belong to one reporter, so only the new lines' reporters are looked up.
+    reporters = [r[STORE_KEY] for r in index.select(STORE_KEY).distinct().collect()]
+    if not reporters:
+        return None
+    members = spark.read.schema(index.schema).parquet(f"{store}/members").where(F.col(STORE_KEY).isin(reporters))
+    affected = (
+        members.join(new_lines.select("filename").distinct(), "filename", "left_semi")
+        .where((F.col(YEAR_KEY) != NO_KEY) & (F.col(YEAR_KEY).cast("int") >= MIN_YEAR))
+        .select(YEAR_KEY, STORE_KEY)
+        .distinct()
     )
-    panel = harmonize_products(typed, concordance_long(concordance))
-    affected = [(str(r["year"]), r["reporter_iso"]) for r in keys.toLocalIterator()]
-    return publish_partitioned(panel, root, PANEL_KEYS, layout, retire=affected)
-
+    folders = [tuple(r) for r in affected.toLocalIterator()]
+    if not folders:
+        return None
+    paths = [f"{store}/lines/{STORE_KEY}={reporter}/{YEAR_KEY}={year}" for year, reporter in folders]
+    lines = spark.read.option("basePath", f"{store}/lines").parquet(*paths).drop(STORE_KEY, YEAR_KEY)
+    winners = members.groupBy("filename").agg(F.max("archive").alias("archive"))
+    panel = harmonize_products(tariff_ingest(lines, members=winners), concordance_long(concordance))
+    return publish_partitioned(panel, root, PANEL_KEYS, layout, retire=folders)
