@@ -130,3 +130,13 @@ def test_letters_with_two_marks_fold_to_their_base(spark):
 def test_cleaned_names_stay_unique():
     names = clean_names(["Year", "Year_2", "year"])
     assert len(set(names)) == 3 and names[:2] == ["year", "year_2"]
+
+
+def test_trimmed_double_reads_fields_as_trimming_first_does(spark):
+    from tradepanel.functions.text import lenient_double, trim_whitespace, trimmed_double
+
+    fields = ["1.5", " 0\t", "\u00a07\u3000", "1e3", "e", "", " ", "NA", "5f", "1 2", "-.5", "1,5", "Infinity", None]
+    df = spark.createDataFrame([(f,) for f in fields], "field string")
+    rows = df.select(trimmed_double(F.col("field")), lenient_double(trim_whitespace(F.col("field")))).collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows]
+    assert [r[0] for r in rows[:4]] == [1.5, 0.0, 7.0, 1000.0]
