@@ -169,3 +169,15 @@ def test_suggestions_from_several_blocks_of_candidates(spark, monkeypatch):
     monkeypatch.setattr(agreements, "CANDIDATE_BLOCK", 20)
     assert sorted(map(tuple, agreements.unresolved_name_suggestions(names, countries(spark)).collect())) == whole
     assert [row[:2] for row in whole] == [("Chille", "chl"), ("Perou", "per"), ("Sudaan", "sdn")]
+
+
+def optimized_plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_on_reporters_is_not_run_for_every_line(spark):
+    from tradepanel.plans.tariffs import latest_members
+
+    plan = optimized_plan(latest_members(tariff_lines(spark)).where("__reporter < 'm'"))
+    below = plan[plan.rindex("Aggregate"):].partition("\n")[2]
+    assert "regexp_extract" not in below

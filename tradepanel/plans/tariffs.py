@@ -17,7 +17,7 @@ archives themselves).  The pipeline:
 
 Scale notes: member selection aggregates only the ``(archive, filename)``
 columns and semi-joins the winners back (broadcast when the member list is
-small, a shuffle join otherwise); the recoding join broadcasts the
+size-checked to be small, a shuffle join otherwise); the recoding join broadcasts the
 size-checked concordance, so the large table is shuffled once, for the
 ``distinct`` on all panel columns, which spreads a hot reporter evenly.
 """
@@ -85,6 +85,9 @@ PANEL_COLUMNS = ("year", "reporter_iso", "commodity_code") + MEASURES + ("remark
 # concordance row; the concordance has one row per product correlation).
 CONCORDANCE_MAX_ROWS = 2_000_000
 
+# Upper bound on archive members for a broadcast join (about 100 bytes each).
+MEMBERS_MAX_ROWS = 500_000
+
 
 def is_csv_member(filename: Column) -> Column:
     """Members named ``...CSV`` (upper case) are read; others are ignored."""
@@ -99,16 +102,19 @@ def latest_members(lines: DataFrame, fixes=ISO_CODE_FIXES) -> DataFrame:
     Spark runs as a sort aggregate, sees one row per delivered member rather
     than one per line.  The reporter code (token of the member name with
     outdated codes fixed, NULL when the name has none) is derived here, once
-    per member, instead of once per line.
+    per member, instead of once per line.  It is an aggregate too, as Spark
+    would run a later filter on it for every line otherwise.
     """
-    winners = (
+    return (
         lines.where(is_csv_member(F.col("filename")))
         .select("filename", "archive")
         .distinct()
         .groupBy("filename")
-        .agg(F.max("archive").alias("archive"))
+        .agg(
+            F.max("archive").alias("archive"),
+            F.max(fix_iso_codes(reporter_token(F.col("filename")), fixes)).alias("__reporter"),
+        )
     )
-    return winners.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes))
 
 
 def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES, members: DataFrame | None = None) -> DataFrame:
@@ -118,7 +124,8 @@ def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES, members: DataFrame |
     the one-row-per-member table they are joined with (broadcast when it is
     small, a shuffle join otherwise).  ``members`` may supply the winning
     ``(filename, archive)`` pairs when they are known from elsewhere (an
-    index of every delivery), for lines that hold only part of the history.
+    index of every delivery), for lines that hold only part of the history;
+    its further columns, named ``__...``, are added to the lines.
     Lines without a ``line_no``, as extracted files have none, get a missing one.
     """
     require_columns(lines, PROVENANCE_COLUMNS, "tariff lines")
@@ -128,10 +135,8 @@ def select_members(lines: DataFrame, fixes=ISO_CODE_FIXES, members: DataFrame |
     if members is None:
         winners = latest_members(lines, fixes)
     else:
-        winners = members.select("filename", "archive").withColumn(
-            "__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes)
-        )
-    return csv.join(winners, ["filename", "archive"], "inner")
+        winners = members.withColumn("__reporter", fix_iso_codes(reporter_token(F.col("filename")), fixes))
+    return csv.join(bounded_broadcast(winners, MEMBERS_MAX_ROWS), ["filename", "archive"], "inner")
 
 
 def clean_headers(lines: DataFrame) -> DataFrame:
@@ -295,7 +300,9 @@ def reporter_audit(typed: DataFrame, country_codes: DataFrame, universe: DataFra
     Reporters are the member-name tokens before any code fix.  A NULL in
     either code list never hides a reporter (anti joins, not ``NOT IN``).
     """
-    reporters = typed.select(reporter_token(F.col("filename")).alias("reporter_iso3")).distinct()
+    # Names are made distinct first, so that each is taken apart once and not for every line.
+    names = typed.select("filename").distinct()
+    reporters = names.select(reporter_token(F.col("filename")).alias("reporter_iso3")).distinct()
     codes = country_codes.select(F.lower("iso3_digit_alpha").alias("code")).where(F.col("code").isNotNull())
     known = universe.select(F.col("reporter_iso").alias("code")).where(F.col("code").isNotNull())
     missing_codes = reporters.join(codes, reporters["reporter_iso3"] == codes["code"], "left_anti")
