@@ -181,3 +181,10 @@ def test_a_filter_on_reporters_is_not_run_for_every_line(spark):
     plan = optimized_plan(latest_members(tariff_lines(spark)).where("__reporter < 'm'"))
     below = plan[plan.rindex("Aggregate"):].partition("\n")[2]
     assert "regexp_extract" not in below
+
+
+def test_release_diff_types_the_lines_once(spark):
+    from tradepanel.plans.datasets import tariff_release_diff
+
+    plan = optimized_plan(tariff_release_diff(tariff_lines(spark), concordance(spark)))
+    assert sum("carries no reporter token" in row for row in plan.splitlines()) == 1

@@ -20,8 +20,8 @@ from tradepanel.plans.tariffs import (
     PANEL_COLUMNS,
     concordance_long,
     concordance_table,
-    harmonize_products,
     is_csv_member,
+    recode_products,
     spread_lines_table,
     tariff_ingest,
     tariff_panel,
@@ -96,32 +96,44 @@ def gravity_dataset(exports: DataFrame, agreements: DataFrame, tariffs: DataFram
     return joined.select("year", "exporter_iso", "importer_iso", "exports_usd", "rta", "importer_mfn_rate")
 
 
-def tariff_release_diff(lines: DataFrame, concordance: DataFrame) -> DataFrame:
-    """Panel rows that only the current or only the first release holds.
+def released_copies(lines: DataFrame) -> DataFrame:
+    """``(filename, archive, __current, __first)``: the copies of members that the two releases take.
 
-    The current release takes a member from its latest archive, the first one from its
-    earliest.  Only reporters with a member that was delivered again can differ, so both
-    releases are built from the lines of those reporters alone.
+    Only reporters with a member that was delivered again can differ, so members of others are left out.
     """
-    delivered = (
+    members = (
         lines.where(is_csv_member(F.col("filename")))
-        .select("filename", "archive", fix_iso_codes(reporter_token(F.col("filename"))).alias("__reporter"))
+        .select("filename", "archive")
         .distinct()
+        .groupBy("filename")
+        .agg(F.min("archive").alias("first"), F.max("archive").alias("last"))
+        .withColumn("reporter", F.coalesce(fix_iso_codes(reporter_token(F.col("filename"))), F.lit("")))
     )
-    first = delivered.groupBy("filename", "__reporter").agg(F.min("archive").alias("archive"), F.max("archive").alias("last"))
-    changed = first.where(F.col("archive") != F.col("last")).select("__reporter").distinct()
-    scope = first.join(changed, "__reporter", "left_semi").select("filename", "archive")
-    lines = lines.join(scope.select("filename"), "filename", "left_semi")
-    triples = concordance_long(concordance)
-    releases = [("added", tariff_ingest(lines)), ("removed", tariff_ingest(lines, members=scope))]
-    added, removed = (harmonize_products(typed, triples).withColumn("change", F.lit(name)) for name, typed in releases)
-    # Rows are distinct within a release, so a row that occurs once is in one of them only.
-    return (
-        added.union(removed)
-        .groupBy(*PANEL_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("releases"), F.min("change").alias("change"))
-        .where(F.col("releases") == 1)
-        .select("change", *PANEL_COLUMNS)
+    again = (F.col("first") != F.col("last")) & (F.col("reporter") != "")
+    changed = members.groupBy(F.col("reporter").alias("changed")).agg(F.max(again).alias("again")).where("again")
+    # A null-safe join, as Spark would look for missing reporters in every line otherwise.
+    scope = members.join(changed, F.col("reporter").eqNullSafe(F.col("changed")), "left_semi")
+    copies = scope.withColumn("archive", F.explode(F.array_distinct(F.array("first", "last"))))
+    return copies.select(
+        "filename",
+        "archive",
+        (F.col("archive") == F.col("last")).alias("__current"),
+        (F.col("archive") == F.col("first")).alias("__first"),
+    )
+
+
+def tariff_release_diff(lines: DataFrame, concordance: DataFrame) -> DataFrame:
+    """Panel rows that only the current or only the first release holds.
+
+    The current release takes a member from its latest archive, the first one from its
+    earliest.  Lines are typed and recoded once for both releases, and one aggregation finds
+    which of the two hold a row.
+    """
+    typed = tariff_ingest(lines, members=released_copies(lines))
+    rows = recode_products(typed, concordance_long(concordance), extra_columns=("remarks", "__current", "__first"))
+    held = rows.groupBy(*PANEL_COLUMNS).agg(F.max("__current").alias("current"), F.max("__first").alias("first"))
+    return held.where(F.col("current") != F.col("first")).select(
+        F.when(F.col("current"), "added").otherwise("removed").alias("change"), *PANEL_COLUMNS
     )
 
 
