@@ -188,3 +188,17 @@ def test_release_diff_types_the_lines_once(spark):
 
     plan = optimized_plan(tariff_release_diff(tariff_lines(spark), concordance(spark)))
     assert sum("carries no reporter token" in row for row in plan.splitlines()) == 1
+
+
+def test_distinct_near_shuffles_rows_once_and_keeps_each_once(spark):
+    from pyspark.sql import functions as F
+
+    from tradepanel.operators.relational import distinct_near
+
+    rows = [("a", 1, None), ("a", 1, None), ("a", 1, "x"), ("b", 9, "x"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "name string, n int, remark string")
+    found = distinct_near(df, "name", F.floor(F.col("n") / 4))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(set(rows), key=repr)
+    assert found.columns == df.columns
+    fresh = distinct_near(df, "name", F.floor(F.col("n") / 4))
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -173,6 +173,19 @@ def union_distinct(frames) -> DataFrame:
     return union_by_name(frames).distinct()
 
 
+def distinct_near(df: DataFrame, *near) -> DataFrame:
+    """The distinct rows of a table whose rows are stored in runs of equal ``near`` values.
+
+    ``near`` are column names or functions of a row's columns, so equal rows agree in them.  Rows
+    are dealt out by these values alone.  Runs then stay together, which packs wide rows much
+    tighter than dealing them out by all columns does, and no task holds rows before the shuffle
+    to look for repeats that are rare.
+    """
+    made = {f"__near_{i}": value for i, value in enumerate(near) if isinstance(value, Column)}
+    keys = [*[value for value in near if isinstance(value, str)], *made]
+    return df.withColumns(made).repartition(*keys).distinct().drop(*made)
+
+
 def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
     """Ascending sort with missing values last."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

@@ -21,6 +21,7 @@ from tradepanel.functions.text import lenient_double, lenient_int, trim_whitespa
 from tradepanel.operators.relational import (
     bounded_broadcast,
     column_range,
+    distinct_near,
     first_per_key,
     map_string_columns,
     move_to_front,
@@ -58,6 +59,9 @@ from tradepanel.plans.tariffs import (
 )
 from tradepanel.sources.tables import read_table
 
+# Lines of a member that are brought together to find repeated ones.
+LINES_PER_BLOCK = 4096
+
 MIN_YEAR = 2002
 
 
@@ -281,7 +285,8 @@ WHERE NOT EXISTS (SELECT 1 FROM country_codes c WHERE lower(c.iso3_digit_alpha)
 
 def distinct_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tariff lines with repeated lines removed."""
-    return lines_table(spark, tables_dir).distinct()
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    return distinct_near(lines_table(spark, tables_dir), "archive", "filename", block)
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM mfn_tariff_lines"
