@@ -184,3 +184,23 @@ def test_hive_layout_restores_any_code_as_text(spark, scratch):
     assert sorted(map(tuple, read_partitioned(spark, scratch, schema, ["year", "code"], "hive").collect())) == sorted(rows)
     some = read_partitioned(spark, scratch, schema, ["year", "code"], "hive", {"code": lambda v: v == "a/b"})
     assert [tuple(r) for r in some.collect()] == [(2002, "a/b", 2)]
+
+
+def test_storing_lines_reads_them_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from test_panels import tariff_lines
+    from tradepanel.plans.publishing import store_tariff_lines
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    lines = tariff_lines(spark)
+    counted = lines.withColumn("archive", F.udf(seen, "string").asNondeterministic()(F.col("archive")))
+    members = store_tariff_lines(counted, 0, f"{scratch}-store")
+    csv = lines.where(F.col("filename").endswith("CSV"))
+    assert {(r.filename, r.archive) for r in members.collect()} == {(r.filename, r.archive) for r in csv.collect()}
+    assert read.value == lines.count()
