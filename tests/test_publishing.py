@@ -204,3 +204,17 @@ def test_storing_lines_reads_them_once(spark, scratch):
     csv = lines.where(F.col("filename").endswith("CSV"))
     assert {(r.filename, r.archive) for r in members.collect()} == {(r.filename, r.archive) for r in csv.collect()}
     assert read.value == lines.count()
+
+
+def test_csv_files_are_parsed_once(spark, scratch, tmp_path, monkeypatch):
+    from test_panels import concordance
+    from tradepanel.plans import publishing
+
+    folder = tmp_path / "ARE_00000001.zip"
+    folder.mkdir()
+    # An invented member.
+    (folder / "MFN_H4_ARE_2012.CSV").write_text("NomenCode,Year,ProductCode\nH4,2012,010110\n")
+    taken = []
+    monkeypatch.setattr(publishing, "publish_lines", lambda lines, *rest: taken.append(lines))
+    publishing.publish_csv_files(spark, [str(folder)], concordance(spark), scratch)
+    assert taken[0].count() == 1 and all(name.endswith(".parquet") for name in taken[0].inputFiles())

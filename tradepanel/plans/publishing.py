@@ -272,8 +272,12 @@ def publish_deliveries(spark: SparkSession, deliveries, concordance: DataFrame,
 
 
 def publish_csv_files(spark: SparkSession, folders, concordance: DataFrame, root: str) -> DataFrame:
-    """Publish the tariff panel from extracted CSV files, one folder per archive, which stay as they are."""
-    return publish_lines(read_csv_members(spark, folders), concordance, root)
+    """Publish the tariff panel from extracted CSV files, one folder per archive, which stay as they are.
+
+    The parsed lines are staged in the shared folder, so each file is parsed once.
+    """
+    lines = stage_table(read_csv_members(spark, folders), f"{fresh_dir(spark, 'tariff_work')}/lines")
+    return publish_lines(lines, concordance, root)
 
 
 def tariff_panel_retarget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
